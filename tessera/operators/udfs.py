@@ -122,3 +122,21 @@ def fold_by_key(
 
     partials = df.select(*key_list, value).mapInPandas(partial, out_schema)
     return partials.groupBy(*key_list).applyInPandas(final, out_schema)
+
+
+def map_records(column: Column | str, fn: Callable[[str], tuple], schema: str) -> Column:
+    """Struct column of schema ``schema`` produced by ``fn`` from each value of ``column`` (Arrow batches).
+
+    ``fn`` returns a tuple of the struct's fields; a null input gives a null struct.
+    """
+
+    def apply(value):
+        return None if value is None else fn(value)
+
+    c = F.col(column) if isinstance(column, str) else column
+    return F.udf(apply, _struct_type(schema), useArrow=True)(c)
+
+
+def _struct_type(schema: str) -> str:
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    return "struct<" + ", ".join(f"{name}: {kind}" for name, kind in fields) + ">"
