@@ -82,8 +82,12 @@ def with_group_position(
     """
     key_order = [F.col(k).asc_nulls_first() for k in keys]
     ranked = with_position(df, [*key_order, *order], "_gpos")
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
     starts = ranked.groupBy(*keys).agg(F.min("_gpos").alias("_start"))
+    starts = starts.select(*[F.col(k).alias(v) for k, v in renamed.items()], "_start")
+    cond = [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
     return (
-        ranked.join(starts, [ranked[k].eqNullSafe(starts[k]) for k in keys])
-        .select(*[ranked[c] for c in df.columns], (ranked["_gpos"] - starts["_start"] + 1).alias(name))
+        ranked.join(starts, cond)
+        .withColumn(name, F.col("_gpos") - F.col("_start") + F.lit(1))
+        .select(*df.columns, name)
     )
