@@ -93,7 +93,7 @@ def fold_by_key(
 
     Each partition folds its own rows per key (``step`` gets the accumulator and one group's values as a pandas
     Series), so only one partial state per key and partition crosses the network. The partial states are then
-    grouped by key and merged pairwise with ``merge``. ``merge`` must be associative and commutative and
+    shuffled by key and merged pairwise with ``merge``, one Python call per partition rather than per key. ``merge`` must be associative and commutative and
     ``zero`` its identity; the result then does not depend on how rows are split. Output columns: the keys, then
     the fields of ``state_schema``.
     """
@@ -113,15 +113,18 @@ def fold_by_key(
         rows = [(*k, *s) for k, s in acc.items()]
         yield pd.DataFrame(rows, columns=[*key_list, *state_fields])
 
-    def final(group: pd.DataFrame) -> pd.DataFrame:
-        state = zero
-        for row in group[state_fields].itertuples(index=False):
-            state = merge(state, tuple(row))
-        first = group.iloc[0]
-        return pd.DataFrame([(*[first[k] for k in key_list], *state)], columns=[*key_list, *state_fields])
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # All partial states of a key sit in the same partition after the shuffle below.
+        merged: dict[tuple, tuple] = {}
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                k = tuple(None if pd.isna(x) else x for x in row[: len(key_list)])
+                state = tuple(row[len(key_list):])
+                merged[k] = merge(merged[k], state) if k in merged else merge(zero, state)
+        yield pd.DataFrame([(*k, *s) for k, s in merged.items()], columns=[*key_list, *state_fields])
 
     partials = df.select(*key_list, value).mapInPandas(partial, out_schema)
-    return partials.groupBy(*key_list).applyInPandas(final, out_schema)
+    return partials.repartition(*key_list).mapInPandas(final, out_schema)
 
 
 def map_records(column: Column | str, fn: Callable[[str], tuple], schema: str) -> Column:
