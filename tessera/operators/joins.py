@@ -81,3 +81,12 @@ def cogroup(
         F.sort_array(F.collect_list("_l")).alias(left_name),
         F.sort_array(F.collect_list("_r")).alias(right_name),
     )
+
+
+def semi_join(rows: DataFrame, row_key: Column, other: DataFrame, other_key: str) -> DataFrame:
+    """Rows of ``rows`` whose key occurs in ``other``; each row at most once, whatever the number of matches.
+
+    The keys of ``other`` are de-duplicated first; the planner picks broadcast or shuffled execution.
+    """
+    keys = other.select(F.col(other_key).alias("_semi_key")).distinct()
+    return rows.join(keys, row_key == F.col("_semi_key"), "left_semi")

@@ -77,3 +77,28 @@ def read_tsv_export(spark: SparkSession, folder: str, key: str, text: str) -> Da
         F.substring_index(value, "\t", 1).cast("bigint").alias(key),
         value.substr(F.instr(value, "\t") + 1, F.length(value)).alias(text),
     )
+
+
+def keep_listed(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows whose ``column`` is one of ``values`` (a literal list; an empty list keeps nothing).
+
+    The values are bound as literals, never pasted into SQL text, so quotes in them are harmless.
+    """
+    if not values:
+        return df.limit(0)
+    return df.where(F.col(column).isin(list(values)))
+
+
+def tag_partition(df: DataFrame, name: str = "partition") -> DataFrame:
+    """``df`` plus the number of the partition that holds each row."""
+    return df.withColumn(name, F.spark_partition_id())
+
+
+def merge_partitions(df: DataFrame, n: int) -> DataFrame:
+    """The same rows in at most ``n`` partitions, merged without a shuffle."""
+    return df.coalesce(n)
+
+
+def redistribute(df: DataFrame, n: int, *keys: str) -> DataFrame:
+    """The same rows spread over ``n`` partitions by a shuffle (round robin, or by ``keys`` when given)."""
+    return df.repartition(n, *keys) if keys else df.repartition(n)

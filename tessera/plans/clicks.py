@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import click_fields, strict_integer
-from tessera.operators.joins import drop_flagged, lookup
+from tessera.operators.joins import drop_flagged, lookup, semi_join
 from tessera.operators.rows import (
     export_partitions_tsv,
     fetch_rows,
@@ -66,6 +66,11 @@ SELECT p[3] AS name, 'click' AS source FROM {_FIELDS_SQL} WHERE p[3] IS NOT NULL
 UNION ALL SELECT user_name, 'blacklist' FROM click_blacklist
 """
 
+# Reference SQL: clicks of users that are on the blacklist with any flag.
+CLICKS_OF_LISTED_USERS_SQL = f"""
+SELECT click_id, line FROM {_FIELDS_SQL} c WHERE EXISTS (SELECT 1 FROM click_blacklist b WHERE b.user_name = c.p[3])
+"""
+
 # Reference SQL: one label per ad.
 AD_LABELS_SQL = "SELECT ad_id, concat_ws(':', ad_id, advertiser, category) AS label FROM ad_catalog"
 
@@ -165,6 +170,12 @@ def user_ad_pairs(clicks: DataFrame) -> DataFrame:
     return with_fields(clicks).where(F.col("user_name").isNotNull()).select("user_name", "ad").distinct()
 
 
+def clicks_of_listed_users(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """(click_id, line) of clicks whose user is on ``blacklist`` with any flag, each click once."""
+    kept = semi_join(with_fields(clicks), F.col("user_name"), blacklist, "user_name")
+    return kept.select("click_id", "line")
+
+
 def listed_clickers(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Distinct names that are both click users and blacklist entries (any flag)."""
     users = with_fields(clicks).where(F.col("user_name").isNotNull()).select("user_name")
@@ -222,6 +233,10 @@ def run_blacklisted_clickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listed_clickers(_clicks(spark, tables_dir), read_table(spark, tables_dir, "click_blacklist"))
 
 
+def run_clicks_of_listed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clicks_of_listed_users(_clicks(spark, tables_dir), read_table(spark, tables_dir, "click_blacklist"))
+
+
 def run_union_all_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_names(_clicks(spark, tables_dir), read_table(spark, tables_dir, "click_blacklist"))
 

@@ -79,3 +79,10 @@ def test_sets_and_names(spark, tables):
     assert names.where(F.col("source") == "blacklist").count() == b.count()
     labels = {r.ad_id: r.label for r in clicks.ad_labels(read_table(spark, tables, "ad_catalog")).collect()}
     assert all(lbl.startswith(f"{k}:") for k, lbl in labels.items())
+
+
+def test_semi_join_keeps_each_row_once(spark):
+    # Made-up clicks; "amy" is listed twice.
+    cl = spark.createDataFrame([(1, "1 1001 amy"), (2, "1 1001 bob"), (3, "1 1001")], "click_id long, line string")
+    bl = spark.createDataFrame([("amy", True), ("amy", False)], "user_name string, enabled boolean")
+    assert [r.click_id for r in clicks.clicks_of_listed_users(cl, bl).collect()] == [1]

@@ -97,3 +97,19 @@ def test_gbk_files_read_as_bytes(spark):
     with open(f"{folder}/a.txt", "wb") as out:
         out.write("第一行\r\n".encode("gbk") + "第二,行".encode("gbk") + b"\n")
     assert sorted(r.text for r in formats.read_charset_files(spark, folder).collect()) == ["第一行", "第二,行"]
+
+
+def test_listed_departments_and_partition_operators(spark, tables):
+    from tessera.operators.rows import keep_listed, merge_partitions, redistribute, tag_partition
+
+    u = read_table(spark, tables, "sys_users")
+    got = users.users_in_departments(u, ["ops", "o'brien"]).collect()
+    assert got and all(r.dept == "ops" for r in got)
+    assert keep_listed(u, "dept", []).count() == 0
+    spread = redistribute(u, 6)
+    assert spread.rdd.getNumPartitions() == 6 and spread.count() == u.count()
+    merged = merge_partitions(spread, 3)
+    assert merged.rdd.getNumPartitions() == 3
+    tags = {r.partition for r in tag_partition(merged).select("partition").collect()}
+    assert tags <= {0, 1, 2}
+    assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, u.collect()))
