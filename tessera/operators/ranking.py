@@ -22,12 +22,15 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the lower 3
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Add ``name`` = 1-based position of each row in the total order ``order`` (bigint, no gaps).
 
-    Rows that tie on ``order`` take consecutive positions in an unspecified order.
+    Rows that tie on ``order`` take consecutive positions in an unspecified order. A row id is added as the
+    last sort key, so even a key value shared by a large share of the rows is split across range partitions.
     """
     shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
     mid = F.monotonically_increasing_id()
     sorted_rows = (
-        df.orderBy(*order)
+        df.withColumn("_tie", mid)
+        .orderBy(*order, F.col("_tie"))
+        .drop("_tie")
         .withColumn("_part", F.shiftright(mid, _ROW_BITS))
         .withColumn("_index", mid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
         .checkpoint(eager=True)

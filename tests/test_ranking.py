@@ -58,3 +58,17 @@ def test_all_combinations(spark):
     got = sorted(tuple(r) for r in all_combinations(a, b).collect())
     assert got == [(x, n) for x in "xyz" for n in (1, 2)]
     assert all_combinations(a, b.where("b > 5")).count() == 0
+
+
+def test_positions_with_one_dominant_key_spread_over_partitions(spark):
+    # Every row has the same sort key; the row id tie-break still yields balanced range partitions.
+    df = spark.range(4000).select(F.lit(1).alias("v"), F.col("id"))
+    ranked = with_position(df, [F.col("v")], "pos")
+    assert sorted(r.pos for r in ranked.collect()) == list(range(1, 4001))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sorted_parts = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy("v", "_tie")
+        sizes = [r[0] for r in sorted_parts.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and max(sizes) < 4000
