@@ -71,6 +71,13 @@ CLICKS_OF_LISTED_USERS_SQL = f"""
 SELECT click_id, line FROM {_FIELDS_SQL} c WHERE EXISTS (SELECT 1 FROM click_blacklist b WHERE b.user_name = c.p[3])
 """
 
+# Reference SQL: clicks per catalog category, clicks on unknown ads left out.
+CLICKS_PER_AD_CATEGORY_SQL = f"""
+SELECT a.category, count(*)::BIGINT AS cnt FROM {_FIELDS_SQL} c
+JOIN ad_catalog a ON a.ad_id = CASE WHEN regexp_full_match(c.p[2], '[+-]?[0-9]+') THEN TRY_CAST(c.p[2] AS BIGINT) END
+GROUP BY a.category
+"""
+
 # Reference SQL: one label per ad.
 AD_LABELS_SQL = "SELECT ad_id, concat_ws(':', ad_id, advertiser, category) AS label FROM ad_catalog"
 
@@ -159,6 +166,18 @@ def parsed_by_function(clicks: DataFrame) -> DataFrame:
     return clicks.select("click_id", record.alias("r")).select("click_id", "r.*")
 
 
+def clicks_per_category(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(category, cnt): clicks per catalog category of the clicked ad (null category one group).
+
+    Clicks are first counted per ad (one row per ad and partition crosses the network), then the small
+    per-ad table is joined to the catalog and summed per category.
+    """
+    ads = clicks.select(strict_integer(click_fields("line")["ad"]).alias("ad_id")).where(F.col("ad_id").isNotNull())
+    per_ad = ads.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n"))
+    known = per_ad.join(catalog.select("ad_id", "category"), "ad_id", "inner")
+    return known.groupBy("category").agg(F.sum("n").alias("cnt"))
+
+
 def clicks_per_user(clicks: DataFrame) -> DataFrame:
     """(user_name, cnt) for every non-null user piece, exact comparison."""
     users = with_fields(clicks).where(F.col("user_name").isNotNull())
@@ -221,6 +240,10 @@ def run_udf_parse_click_record(spark: SparkSession, tables_dir: str) -> DataFram
     return parsed_by_function(_clicks(spark, tables_dir))
 
 
+def run_clicks_per_ad_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clicks_per_category(_clicks(spark, tables_dir), read_table(spark, tables_dir, "ad_catalog"))
+
+
 def run_clicks_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks_per_user(_clicks(spark, tables_dir))
 

@@ -74,6 +74,55 @@ DISTINCT_LOG_LINES_SQL = "SELECT DISTINCT log_id, received_at, host, file_name,
 LOG_LINE_COUNT_SQL = "SELECT count(*)::BIGINT AS n_lines, 6 AS runs FROM app_log_lines"
 
 
+# Leading "yyyy-MM-dd HH:mm:ss.SSS LEVEL " of a log line: event time and level.
+_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([^ ]+) "
+
+# Reference SQL: lines per level.
+LOG_LEVEL_COUNT_SQL = r"""
+SELECT level, count(*)::BIGINT AS cnt FROM (
+  SELECT regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([^ ]+) ', 2) AS level
+  FROM app_log_lines) WHERE level <> '' GROUP BY level
+"""
+
+# Reference SQL: rows whose line time is more than a minute before their arrival.
+LATE_LOG_ROWS_SQL = r"""
+SELECT log_id, received_at, event_ms, (epoch_us(received_at) // 1000 - event_ms)::BIGINT AS delay_ms FROM (
+  SELECT log_id, received_at, epoch_ms(try_strptime(regexp_extract(line,
+    '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([^ ]+) ', 1), '%Y-%m-%d %H:%M:%S.%g')) AS event_ms
+  FROM app_log_lines) WHERE epoch_us(received_at) // 1000 - event_ms > 60000
+"""
+
+
+def log_level(line: str = "line"):
+    """Level word of a line that starts with ``yyyy-MM-dd HH:mm:ss.SSS LEVEL``; null for other lines."""
+    level = F.regexp_extract(F.col(line), _PREFIX, 2)
+    return F.when(level != F.lit(""), level)
+
+
+def event_time(line: str = "line"):
+    """Event time written at the start of a log line (read as UTC), or null when the line has none."""
+    stamp = F.regexp_extract(F.col(line), _PREFIX, 1)
+    return F.when(
+        stamp != F.lit(""),
+        F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss.SSSX")),
+    )
+
+
+def count_by_level(lines: DataFrame) -> DataFrame:
+    """(level, cnt): lines per level; lines without the time and level prefix are left out."""
+    levels = lines.select(log_level().alias("level")).where(F.col("level").isNotNull())
+    return levels.groupBy("level").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def late_rows(lines: DataFrame, min_delay_ms: int = 60_000) -> DataFrame:
+    """(log_id, received_at, event_ms, delay_ms) of rows that arrived more than ``min_delay_ms`` after the
+    event time in their line; every shipped row counts. ``delay_ms`` is received_at in whole milliseconds
+    (truncated) minus the event time."""
+    timed = lines.select("log_id", "received_at", F.unix_millis(event_time()).alias("event_ms"))
+    delayed = timed.withColumn("delay_ms", F.unix_millis("received_at") - F.col("event_ms"))
+    return delayed.where(F.col("delay_ms") > F.lit(min_delay_ms))
+
+
 def with_code(lines: DataFrame, line: str = "line") -> DataFrame:
     """``lines`` plus a ``code`` column (null when the line carries no code)."""
     return lines.withColumn("code", log_code(line))
@@ -153,3 +202,11 @@ def run_distinct_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_log_line_count_cached(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_lines_cached(read_table(spark, tables_dir, "app_log_lines").select("line"))
+
+
+def run_log_level_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return count_by_level(read_table(spark, tables_dir, "app_log_lines"))
+
+
+def run_late_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_rows(read_table(spark, tables_dir, "app_log_lines"))

@@ -49,6 +49,15 @@ FROM (SELECT line_id, CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = ''
 """
 
 
+# Reference SQL: occurrences of every token per source file.
+WORD_COUNT_BY_FILE_SQL = """
+WITH w AS (
+  SELECT file_name, unnest(string_split(rtrim(value, ' '), ' ')) AS word
+  FROM word_lines WHERE value = '' OR rtrim(value, ' ') <> '')
+SELECT file_name, word, count(*)::BIGINT AS cnt FROM w GROUP BY file_name, word
+"""
+
+
 def tokens(lines: DataFrame, column: str = "value") -> DataFrame:
     """One row (``word``) per token of every line."""
     return lines.select(F.explode(space_tokens(column)).alias("word"))
@@ -59,6 +68,12 @@ def word_counts(lines: DataFrame, column: str = "value") -> DataFrame:
     return tokens(lines, column).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_counts_by(lines: DataFrame, key: str, column: str = "value") -> DataFrame:
+    """(key, word, cnt): occurrences of every token per value of ``key``."""
+    words = lines.select(key, F.explode(space_tokens(column)).alias("word"))
+    return words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def count_words_in_folder(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:
     """Count the words of all text files under ``text_dir``, save the counts as Parquet in ``out_dir``.
 
@@ -121,3 +136,8 @@ def run_line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_line_tokens_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens with positions of every line of ``word_lines``, produced by a user table function."""
     return line_tokens_by_function(read_table(spark, tables_dir, "word_lines"))
+
+
+def run_word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per source file of the ``word_lines`` table."""
+    return word_counts_by(read_table(spark, tables_dir, "word_lines"), "file_name")

@@ -86,3 +86,11 @@ def test_semi_join_keeps_each_row_once(spark):
     cl = spark.createDataFrame([(1, "1 1001 amy"), (2, "1 1001 bob"), (3, "1 1001")], "click_id long, line string")
     bl = spark.createDataFrame([("amy", True), ("amy", False)], "user_name string, enabled boolean")
     assert [r.click_id for r in clicks.clicks_of_listed_users(cl, bl).collect()] == [1]
+
+
+def test_clicks_per_category(spark, tables):
+    c = read_table(spark, tables, "ad_click_lines")
+    cat = read_table(spark, tables, "ad_catalog")
+    got = {r.category: r.cnt for r in clicks.clicks_per_category(c, cat).collect()}
+    via_lookup = clicks.with_advertiser(c, cat).where("advertiser IS NOT NULL").join(cat.select("ad_id", "category"), "ad_id")
+    assert got == {r.category: r["count"] for r in via_lookup.groupBy("category").count().collect()}

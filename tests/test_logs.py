@@ -59,3 +59,16 @@ def test_code_count_plan_is_jvm_only_with_partial_aggregation(spark, tables):
     assert len(re.findall(r"HashAggregate", plan)) >= 2
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_levels_and_late_rows(spark):
+    # Made-up log lines; the second arrives two minutes after its event time.
+    from datetime import datetime
+    rows = [(1, datetime(2025, 6, 2, 0, 0, 1), "2025-06-02 00:00:00.500 INFO [t] a - x"),
+            (2, datetime(2025, 6, 2, 0, 2, 0), "2025-06-02 00:00:00.000 WARN [t] b - y"),
+            (3, datetime(2025, 6, 2, 0, 3, 0), "\tat com.example.A.b(A.java:1)"),
+            (4, datetime(2025, 6, 2, 0, 3, 0), "")]
+    df = spark.createDataFrame(rows, "log_id long, received_at timestamp, line string")
+    assert {r.level: r.cnt for r in logs.count_by_level(df).collect()} == {"INFO": 1, "WARN": 1}
+    late = logs.late_rows(df, 60_000).collect()
+    assert [(r.log_id, r.delay_ms) for r in late] == [(2, 120_000)]

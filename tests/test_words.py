@@ -62,3 +62,10 @@ def test_count_words_in_folder_keeps_carriage_returns(spark):
     spark.createDataFrame([("a b\r",), ("",), ("a",)], "value string").coalesce(1).write.text(folder)
     got = {r.word: r.cnt for r in words.count_words_in_folder(spark, folder, new_folder(spark, "out")).collect()}
     assert got == {"a": 2, "b\r": 1, "": 1}
+
+
+def test_counts_by_file_sum_to_totals(spark, tables):
+    lines = read_table(spark, tables, "word_lines")
+    by_file = words.word_counts_by(lines, "file_name")
+    summed = {r.word: r.cnt for r in by_file.groupBy("word").agg(F.sum("cnt").alias("cnt")).collect()}
+    assert summed == {r.word: r.cnt for r in words.word_counts(lines).collect()}
