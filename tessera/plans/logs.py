@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions import log_code
 from tessera.operators.grid import all_combinations
-from tessera.operators.joins import bounded_broadcast
 from tessera.session import read_table
 from tessera.sources.files import read_text_lines
 
@@ -152,10 +151,15 @@ def host_code_grid(lines: DataFrame) -> DataFrame:
     )
 
 
+# Literal label tables up to this many entries are broadcast; their size is known without running a job.
+MAX_LITERAL_LABELS = 100_000
+
+
 def label_codes(counts: DataFrame, labels: list[tuple[str, str]] = CODE_LABELS) -> DataFrame:
     """(code, cnt, label): ``counts`` with the label of each code from the small literal table ``labels``."""
     table = counts.sparkSession.createDataFrame(labels, "code string, label string")
-    return counts.join(bounded_broadcast(table, len(labels)), "code", "left").select("code", "cnt", "label")
+    side = F.broadcast(table) if len(labels) <= MAX_LITERAL_LABELS else table
+    return counts.join(side, "code", "left").select("code", "cnt", "label")
 
 
 def count_lines_cached(lines: DataFrame, runs: int = 3) -> DataFrame:
