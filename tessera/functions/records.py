@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Typed view of a score record; a score that is not a JSON integer (quoted, fractional, null) becomes null.
-SCORE_SCHEMA = "name string, score bigint"
-# Probe schema: string fields accept any JSON value, so only a line that is not one complete object fails.
-_OBJECT_PROBE_SCHEMA = "name string, _corrupt_record string"
-_PROBE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# One parse per line: the score is kept as a variant, so only a line that is not one complete JSON object sets
+# the corrupt-record field (a type mismatch cannot happen), and the score's JSON type is checked afterwards.
+_SCORE_PARSE_SCHEMA = "name string, score variant, _corrupt_record string"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def _col(c: Column | str) -> Column:
@@ -21,12 +20,14 @@ def score_record(value: Column | str) -> tuple[Column, Column]:
 
     ``is_record`` is true when the line starts with one complete JSON object (only the first object on the line
     counts). ``record`` is a struct (name string, score bigint): escapes in the name are decoded, a repeated key
-    takes its last value, and a score that is not a JSON integer is null while the name is kept.
+    takes its last value, and a score that is not a JSON integer (quoted, fractional, null, missing) is null
+    while the name is kept.
     """
-    v = _col(value)
-    probe = F.from_json(v, _OBJECT_PROBE_SCHEMA, _PROBE_OPTIONS)
-    is_record = probe.isNotNull() & probe["_corrupt_record"].isNull()
-    return is_record, F.from_json(v, SCORE_SCHEMA)
+    parsed = F.from_json(_col(value), _SCORE_PARSE_SCHEMA, _PARSE_OPTIONS)
+    is_record = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    raw = parsed["score"]
+    score = F.when(F.schema_of_variant(raw) == F.lit("BIGINT"), F.variant_get(raw, "$", "bigint"))
+    return is_record, F.struct(parsed["name"].alias("name"), score.alias("score"))
 
 
 def info_fields(value: Column | str) -> Column:

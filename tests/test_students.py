@@ -1,6 +1,8 @@
 import json
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import students
@@ -24,8 +26,9 @@ def _python_records(values):
     return out
 
 
-def test_score_records_of_whole_table_against_python(spark, tables):
-    lines = read_table(spark, tables, "score_json_lines")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_score_records_of_whole_table_against_python(spark, folder):
+    lines = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "score_json_lines")
     want = Counter(_python_records([r.value for r in lines.collect()]))
     assert Counter(tuple(r) for r in students.score_records(lines).collect()) == want
 
