@@ -70,12 +70,11 @@ def cogroup(
     Both sides are stacked and grouped once, so there is a single shuffle and no join fan-out. Values are
     aggregated per key before the shuffle, and null values are left out of the lists.
     """
+    left_type, right_type = left.schema[left_value].dataType, right.schema[right_value].dataType
     stacked = left.select(
-        F.col(key).alias(key), F.col(left_value).alias("_l"), F.lit(None).cast(right.schema[right_value].dataType).alias("_r")
+        F.col(key), F.col(left_value).alias("_l"), F.lit(None).cast(right_type).alias("_r")
     ).unionByName(
-        right.select(
-            F.col(key).alias(key), F.lit(None).cast(left.schema[left_value].dataType).alias("_l"), F.col(right_value).alias("_r")
-        )
+        right.select(F.col(key), F.lit(None).cast(left_type).alias("_l"), F.col(right_value).alias("_r"))
     )
     return stacked.groupBy(key).agg(
         F.sort_array(F.collect_list("_l")).alias(left_name),

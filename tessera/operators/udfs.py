@@ -93,9 +93,9 @@ def fold_by_key(
 
     Each partition folds its own rows per key (``step`` gets the accumulator and one group's values as a pandas
     Series), so only one partial state per key and partition crosses the network. The partial states are then
-    shuffled by key and merged pairwise with ``merge``, one Python call per partition rather than per key. ``merge`` must be associative and commutative and
-    ``zero`` its identity; the result then does not depend on how rows are split. Output columns: the keys, then
-    the fields of ``state_schema``.
+    shuffled by key and merged pairwise with ``merge``, one Python call per partition rather than per key.
+    ``merge`` must be associative and commutative and ``zero`` its identity; the result then does not depend
+    on how rows are split. Output columns: the keys, then the fields of ``state_schema``.
     """
     key_list = list(keys)
     state_fields = [f.strip().split(" ")[0] for f in state_schema.split(",")]
