@@ -1,5 +1,6 @@
 import json
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -86,3 +87,36 @@ def test_tables_refill_and_save_modes(spark):
     assert [(r.mode, r.failed, r.n_rows) for r in seq] == [("error", False, 3), ("append", False, 6),
                                                            ("ignore", False, 6), ("overwrite", False, 3),
                                                            ("error", True, 3)]
+
+
+def _python_info(values):
+    # Brute-force twin of the info rule: cut at commas, age only when it is a signed run of ASCII digits.
+    out = []
+    for line in values:
+        if line == "":
+            continue
+        fields = line.split(",")
+        age = fields[1] if len(fields) > 1 else None
+        ok = age is not None and re.fullmatch(r"[+-]?[0-9]+", age) and -(2**31) <= int(age) < 2**31
+        out.append((fields[0], int(age) if ok else None))
+    return out
+
+
+def test_student_jobs_of_whole_tables_against_python(spark, tables):
+    info_lines = read_table(spark, tables, "student_info_lines")
+    score_lines = read_table(spark, tables, "score_json_lines")
+    info_py = _python_info([r.value for r in info_lines.collect()])
+    recs_py = _python_records([r.value for r in score_lines.collect()])
+    info = students.info_rows(info_lines)
+    recs = students.score_records(score_lines)
+    assert Counter(map(tuple, info.collect())) == Counter(info_py)
+
+    want_enrich = Counter((n, a, s) for n, s in recs_py if s is not None and s >= 81 and n is not None
+                          for n2, a in info_py if n2 == n)
+    assert Counter(map(tuple, students.high_scorers_with_age(recs, info, 81).collect())) == want_enrich
+
+    names = {n for n, _ in info_py} | {n for n, _ in recs_py}
+    want_co = {n: (sorted(a for m, a in info_py if m == n and a is not None),
+                   sorted(s for m, s in recs_py if m == n and s is not None)) for n in names}
+    got_co = {r.name: (r.ages, r.scores) for r in students.ages_and_scores(info, recs).collect()}
+    assert got_co == want_co

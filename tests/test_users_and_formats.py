@@ -113,3 +113,16 @@ def test_listed_departments_and_partition_operators(spark, tables):
     tags = {r.partition for r in tag_partition(merged).select("partition").collect()}
     assert tags <= {0, 1, 2}
     assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, u.collect()))
+
+
+def test_gbk_table_against_python(spark, tables):
+    import re
+
+    lines = read_table(spark, tables, "gbk_lines")
+    want = {}
+    for r in lines.collect():
+        raw = bytes(r.raw)
+        raw = raw[:-1] if raw.endswith(b"\r") else raw
+        want[r.line_id] = re.sub("�+", "�", raw.decode("gbk", errors="replace"))
+    got = {r.line_id: re.sub("�+", "�", r.text) for r in formats.decoded_lines(lines).collect()}
+    assert got == want
