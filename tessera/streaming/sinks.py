@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,24 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 600
         raise RuntimeError(str(query.exception()))
 
 
+def start_every(writer: DataStreamWriter, checkpoint: str, every: str = "5 seconds") -> StreamingQuery:
+    """Start a long-running query that triggers every ``every`` (for sources that never end, such as sockets
+    or message queues); state and offsets are kept in ``checkpoint``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
+def stop_when_idle(query: StreamingQuery, timeout_s: float = 60, poll_s: float = 0.2) -> None:
+    """Stop ``query`` in an orderly way: wait until no trigger is running, then stop it.
+
+    A batch that was in progress is finished and committed first, so a restart from the checkpoint neither
+    repeats nor loses input.
+    """
+    deadline = time.monotonic() + timeout_s
+    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+        time.sleep(poll_s)
+    query.stop()
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Everything stored by ``batch_writer`` in ``folder`` (with its ``batch_id`` column)."""
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(folder)

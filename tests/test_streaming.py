@@ -109,3 +109,20 @@ def test_user_state_and_preview(spark):
     _, stream, sink, ckpt = _click_stream(spark, "preview")
     first = jobs.batch_preview_stream(stream, sink, ckpt, rows=1).collect()
     assert sorted((r.batch_start, r.click_id) for r in first) == [(_ts(0), 1), (_ts(5), 3), (_ts(10), 4)]
+
+
+def test_long_running_query_stops_in_order_and_resumes(spark):
+    from tessera.streaming.sinks import stop_when_idle
+
+    src, sink, ckpt = _folders(spark, "every")
+    _drop_file(src, "f1", ["a b", "a"], 0)
+    query = jobs.start_interval_word_counts(text_file_lines(spark, src, 1, OPTIONS), sink, ckpt, every="1 second")
+    query.processAllAvailable()
+    stop_when_idle(query)
+    assert not query.isActive
+    _drop_file(src, "f2", ["a"], 3)
+    query = jobs.start_interval_word_counts(text_file_lines(spark, src, 1, OPTIONS), sink, ckpt, every="1 second")
+    query.processAllAvailable()
+    stop_when_idle(query)
+    got = {(r.batch_start, r.word): r.cnt for r in jobs.interval_word_counts_in(spark, sink).collect()}
+    assert got == {(_ts(0), "a"): 3, (_ts(0), "b"): 1}
