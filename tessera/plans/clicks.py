@@ -78,6 +78,13 @@ JOIN ad_catalog a ON a.ad_id = CASE WHEN regexp_full_match(c.p[2], '[+-]?[0-9]+'
 GROUP BY a.category
 """
 
+# Reference SQL: clicks per whole minute of delay between click time and arrival.
+CLICK_DELAY_HISTOGRAM_SQL = f"""
+SELECT floor((epoch_us(arrived_at) // 1000 - t) / 60000.0)::BIGINT AS delay_minute, count(*)::BIGINT AS cnt
+FROM (SELECT arrived_at, CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS t
+      FROM {_FIELDS_SQL}) WHERE t IS NOT NULL GROUP BY 1
+"""
+
 # Reference SQL: one label per ad.
 AD_LABELS_SQL = "SELECT ad_id, concat_ws(':', ad_id, advertiser, category) AS label FROM ad_catalog"
 
@@ -178,6 +185,17 @@ def clicks_per_category(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     return known.groupBy("category").agg(F.sum("n").alias("cnt"))
 
 
+def delay_histogram(clicks: DataFrame) -> DataFrame:
+    """(delay_minute, cnt): clicks per whole minute (rounded down) between the click time in the line and the
+    message's arrival; clicks without a numeric time are left out."""
+    click_ms = strict_integer(click_fields("line")["time"])
+    delay = F.unix_millis("arrived_at") - click_ms
+    minutes = clicks.select(F.floor(delay / F.lit(60000.0)).cast("bigint").alias("delay_minute"))
+    return minutes.where(F.col("delay_minute").isNotNull()).groupBy("delay_minute").agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+
+
 def clicks_per_user(clicks: DataFrame) -> DataFrame:
     """(user_name, cnt) for every non-null user piece, exact comparison."""
     users = with_fields(clicks).where(F.col("user_name").isNotNull())
@@ -244,6 +262,10 @@ def run_clicks_per_ad_category(spark: SparkSession, tables_dir: str) -> DataFram
     return clicks_per_category(_clicks(spark, tables_dir), read_table(spark, tables_dir, "ad_catalog"))
 
 
+def run_click_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_histogram(_clicks(spark, tables_dir))
+
+
 def run_clicks_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks_per_user(_clicks(spark, tables_dir))
 

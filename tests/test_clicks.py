@@ -94,3 +94,14 @@ def test_clicks_per_category(spark, tables):
     got = {r.category: r.cnt for r in clicks.clicks_per_category(c, cat).collect()}
     via_lookup = clicks.with_advertiser(c, cat).where("advertiser IS NOT NULL").join(cat.select("ad_id", "category"), "ad_id")
     assert got == {r.category: r["count"] for r in via_lookup.groupBy("category").count().collect()}
+
+
+def test_delay_histogram(spark):
+    # Made-up clicks: one arrives 2.5 s after its time, one 95 s after, one has an ISO time.
+    from datetime import datetime, timezone
+    at = datetime(2025, 6, 2, tzinfo=timezone.utc)
+    base = int(at.timestamp() * 1000)
+    rows = [(1, at.replace(tzinfo=None), f"{base - 2500} 1001 a"), (2, at.replace(tzinfo=None), f"{base - 95000} 1001 b"),
+            (3, at.replace(tzinfo=None), "2025-06-02T00:00:00 1001 c")]
+    df = spark.createDataFrame(rows, "click_id long, arrived_at timestamp, line string")
+    assert {r.delay_minute: r.cnt for r in clicks.delay_histogram(df).collect()} == {0: 1, 1: 1}
