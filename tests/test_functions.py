@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from tessera.functions import click_fields, info_fields, log_code, score_record, space_tokens, strict_integer
 from tessera.plans.words import java_space_split

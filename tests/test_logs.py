@@ -1,7 +1,6 @@
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from conftest import plan_text
 from tessera.plans import logs

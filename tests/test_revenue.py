@@ -1,6 +1,5 @@
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from conftest import plan_text
 from tessera.plans import revenue

@@ -4,7 +4,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import students
 from tessera.session import new_folder, read_table, unique_name

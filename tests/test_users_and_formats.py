@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tessera.plans import formats, users
 from tessera.session import new_folder, read_table, unique_name
-from tessera.sources import jdbc
 
 # Embedded in-memory Derby ships with Spark; it is visible only inside this test process.
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
