@@ -126,3 +126,29 @@ def test_long_running_query_stops_in_order_and_resumes(spark):
     stop_when_idle(query)
     got = {(r.batch_start, r.word): r.cnt for r in jobs.interval_word_counts_in(spark, sink).collect()}
     assert got == {(_ts(0), "a"): 3, (_ts(0), "b"): 1}
+
+
+def test_update_state_by_key_keeps_and_forgets(spark):
+    from tessera.streaming.sinks import batch_writer, read_batches, run_to_end
+    from tessera.streaming.state import update_state_by_key
+
+    src, sink, ckpt = _folders(spark, "keyed")
+    schema = "k string, v bigint"
+
+    def total(key, chunks, old):
+        values = [int(x) for chunk in chunks for x in chunk["v"]]
+        if 0 in values:
+            return None
+        return ((old[0] if old else 0) + sum(values),)
+
+    def run():
+        stream = row_files(spark, src, schema, max_files_per_trigger=1, options=OPTIONS)
+        states = update_state_by_key(stream, ["k"], total, "total bigint")
+        run_to_end(states.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), ckpt)
+
+    spark.createDataFrame([("a", 1), ("b", 2)], schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    spark.createDataFrame([("a", 4), ("b", 0)], schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    rows = sorted((r.batch_id, r.k, r.total) for r in read_batches(spark, sink, "k string, total bigint").collect())
+    assert [(k, t) for _, k, t in rows] == [("a", 1), ("b", 2), ("a", 5)]
