@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import log_code
 from tessera.operators.grid import all_combinations
-from tessera.session import read_table
+from tessera.session import read_table, shared_root
 from tessera.sources.files import read_text_lines
 
 # Labels of common response codes: code, label.
@@ -139,11 +139,18 @@ def count_codes_in_folder(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def host_code_grid(lines: DataFrame) -> DataFrame:
-    """(host, code, cnt) for every non-null host against every code seen, 0 where a pair never occurs."""
-    coded = with_code(lines).select("host", "code")
-    hosts = coded.where(F.col("host").isNotNull()).select("host").distinct()
-    codes = coded.where(F.col("code").isNotNull()).select("code").distinct()
-    counts = count_by_code(lines.where(F.col("host").isNotNull()), "host")
+    """(host, code, cnt) for every non-null host against every code seen, 0 where a pair never occurs.
+
+    The log is scanned once: lines are counted per (host, code) including null hosts and missing codes, that
+    small aggregate is checkpointed, and the host set, the code set and the pair counts all come from it.
+    """
+    shared_root(lines.sparkSession)  # makes sure a checkpoint folder is set
+    pairs = lines.select("host", log_code("line").alias("code")).groupBy("host", "code").agg(
+        F.count(F.lit(1)).alias("cnt")
+    ).checkpoint(eager=True)
+    hosts = pairs.where(F.col("host").isNotNull()).select("host").distinct()
+    codes = pairs.where(F.col("code").isNotNull()).select("code").distinct()
+    counts = pairs.where(F.col("host").isNotNull() & F.col("code").isNotNull())
     grid = all_combinations(hosts, codes)
     return (
         grid.join(counts, ["host", "code"], "left")
@@ -198,10 +205,20 @@ def run_code_label_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_codes(count_by_code(read_table(spark, tables_dir, "app_log_lines")))
 
 
+def distinct_rows(rows: DataFrame, copies_share: str | None = None) -> DataFrame:
+    """One row per distinct whole row (nulls equal to nulls).
+
+    When rows that agree on ``copies_share`` are known to be exact copies, de-duplicating on that column alone
+    gives the same rows while hashing and comparing only the key instead of every column.
+    """
+    return rows.dropDuplicates([copies_share]) if copies_share else rows.distinct()
+
+
 def run_distinct_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "app_log_lines").select(
-        "log_id", "received_at", "host", "file_name", "line"
-    ).distinct()
+    """Shipped log rows without repeats; a shipper retry repeats a row exactly, so rows sharing a log_id are
+    copies and the key alone decides."""
+    logs = read_table(spark, tables_dir, "app_log_lines").select("log_id", "received_at", "host", "file_name", "line")
+    return distinct_rows(logs, "log_id")
 
 
 def run_log_line_count_cached(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,10 @@ def test_levels_and_late_rows(spark):
     assert {r.level: r.cnt for r in logs.count_by_level(df).collect()} == {"INFO": 1, "WARN": 1}
     late = logs.late_rows(df, 60_000).collect()
     assert [(r.log_id, r.delay_ms) for r in late] == [(2, 120_000)]
+
+
+def test_distinct_rows_by_key_equals_whole_row_distinct(spark, odd_tables):
+    lines = read_table(spark, odd_tables, "app_log_lines")
+    whole = Counter(map(tuple, logs.distinct_rows(lines).collect()))
+    keyed = Counter(map(tuple, logs.distinct_rows(lines, "log_id").collect()))
+    assert whole == keyed and max(whole.values()) == 1
