@@ -162,17 +162,24 @@ def scores_to_tables(spark: SparkSession, records: DataFrame, json_table: str, b
 
 
 def save_mode_sequence(records: DataFrame, folder: str, modes: list[str] = SAVE_MODES) -> DataFrame:
-    """Write ``records`` as JSON Lines to ``folder`` once per save mode; (step, mode, failed, n_rows) per write."""
+    """Write ``records`` as JSON Lines to ``folder`` once per save mode; (step, mode, failed, n_rows) per write.
+
+    The records are kept cached across the writes, so the input is parsed once rather than once per write.
+    """
     spark = records.sparkSession
+    kept = records.persist()
     steps = []
-    for step, mode in enumerate(modes, start=1):
-        try:
-            records.write.mode(mode).json(folder)
-            failed = False
-        except AnalysisException:
-            failed = True
-        stored = spark.read.schema("name string, score bigint").json(folder).count()
-        steps.append((step, mode, failed, stored))
+    try:
+        for step, mode in enumerate(modes, start=1):
+            try:
+                kept.write.mode(mode).json(folder)
+                failed = False
+            except AnalysisException:
+                failed = True
+            stored = spark.read.schema("name string, score bigint").json(folder).count()
+            steps.append((step, mode, failed, stored))
+    finally:
+        kept.unpersist()
     return spark.createDataFrame(steps, "step int, mode string, failed boolean, n_rows bigint")
 
 
