@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # One parse per line: the score is kept as a variant, so only a line that is not one complete JSON object sets
 # the corrupt-record field (a type mismatch cannot happen), and the score's JSON type is checked afterwards.
-_SCORE_PARSE_SCHEMA = "name string, score variant, _corrupt_record string"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+SCORE_PARSE_SCHEMA = "name string, score variant, _corrupt_record string"
+SCORE_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def _col(c: Column | str) -> Column:
@@ -23,11 +23,14 @@ def score_record(value: Column | str) -> tuple[Column, Column]:
     takes its last value, and a score that is not a JSON integer (quoted, fractional, null, missing) is null
     while the name is kept.
     """
-    parsed = F.from_json(_col(value), _SCORE_PARSE_SCHEMA, _PARSE_OPTIONS)
+    parsed = F.from_json(_col(value), SCORE_PARSE_SCHEMA, SCORE_PARSE_OPTIONS)
     is_record = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-    raw = parsed["score"]
-    score = F.when(F.schema_of_variant(raw) == F.lit("BIGINT"), F.variant_get(raw, "$", "bigint"))
-    return is_record, F.struct(parsed["name"].alias("name"), score.alias("score"))
+    return is_record, F.struct(parsed["name"].alias("name"), integer_score(parsed["score"]).alias("score"))
+
+
+def integer_score(raw: Column) -> Column:
+    """The JSON value ``raw`` (a variant) as a bigint when it is a JSON integer, else null."""
+    return F.when(F.schema_of_variant(raw) == F.lit("BIGINT"), F.variant_get(raw, "$", "bigint"))
 
 
 def info_fields(value: Column | str) -> Column:

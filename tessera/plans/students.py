@@ -12,11 +12,11 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions import info_fields, score_record
+from tessera.functions.records import SCORE_PARSE_OPTIONS, SCORE_PARSE_SCHEMA, integer_score
 from tessera.operators.joins import cogroup
 from tessera.operators.udfs import fold_by_key, map_values
 from tessera.session import new_folder, read_table, unique_name
 from tessera.sources import catalog
-from tessera.sources.files import read_text_lines
 
 # Run-time schema of the typed student rows.
 STUDENT_SCHEMA = StructType([StructField("name", StringType()), StructField("age", IntegerType())])
@@ -45,8 +45,12 @@ def info_rows(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def read_score_file(spark: SparkSession, path: str) -> DataFrame:
-    """Score records of the JSON Lines file(s) at ``path``."""
-    return score_records(read_text_lines(spark, path))
+    """Score records of the JSON Lines file(s) at ``path``, read by the JSON data source.
+
+    Same rules as ``score_records``: lines that are not one complete object are dropped (blank lines too).
+    """
+    rows = spark.read.schema(SCORE_PARSE_SCHEMA).options(**SCORE_PARSE_OPTIONS).json(path)
+    return rows.where(F.col("_corrupt_record").isNull()).select("name", integer_score(F.col("score")).alias("score"))
 
 
 def scores_above(records: DataFrame, threshold: int = 80) -> DataFrame:

@@ -119,3 +119,11 @@ def test_student_jobs_of_whole_tables_against_python(spark, tables):
                    sorted(s for m, s in recs_py if m == n and s is not None)) for n in names}
     got_co = {r.name: (r.ages, r.scores) for r in students.ages_and_scores(info, recs).collect()}
     assert got_co == want_co
+
+
+def test_score_file_reader_equals_line_parser(spark, tables):
+    lines = read_table(spark, tables, "score_json_lines")
+    path = new_folder(spark, "score-file")
+    lines.select("value").write.text(path)
+    from_file = Counter(map(tuple, students.read_score_file(spark, path).collect()))
+    assert from_file == Counter(map(tuple, students.score_records(lines).collect()))
