@@ -186,7 +186,7 @@ def count_lines_cached(lines: DataFrame, runs: int = 3) -> DataFrame:
 
 
 def run_log_line_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "app_log_lines").select("log_id", log_code("line").alias("code"))
+    return with_code(read_table(spark, tables_dir, "app_log_lines")).select("log_id", "code")
 
 
 def run_log_code_count_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
