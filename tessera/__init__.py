@@ -9,4 +9,12 @@ Subpackages:
 * ``streaming`` -- Structured Streaming jobs over folders of arriving files.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that the jobs hand to executors (user functions, per-partition and per-key functions) are
+# shipped with their code, so executors run them without having this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
