@@ -49,7 +49,12 @@ def export_partitions_tsv(df: DataFrame, key: str, text: str, folder: str) -> in
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+        if folder.startswith("file:"):
+            filesystem, base = pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+        elif "://" in folder:
+            filesystem, base = pafs.FileSystem.from_uri(folder)
+        else:
+            filesystem, base = pafs.LocalFileSystem(), folder
         filesystem.create_dir(base, recursive=True)
         final = f"{base}/part-{part:05d}.tsv"
         temp = f"{base}/_tmp-{part:05d}-{uuid.uuid4().hex}"

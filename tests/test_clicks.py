@@ -105,3 +105,9 @@ def test_delay_histogram(spark):
             (3, at.replace(tzinfo=None), "2025-06-02T00:00:00 1001 c")]
     df = spark.createDataFrame(rows, "click_id long, arrived_at timestamp, line string")
     assert {r.delay_minute: r.cnt for r in clicks.delay_histogram(df).collect()} == {0: 1, 1: 1}
+
+
+def test_partition_export_to_file_uri(spark):
+    df = spark.createDataFrame([(1, "1 1001 a"), (2, "2 1002 b")], "click_id long, line string").repartition(2)
+    back = clicks.export_and_read_back(df, "file:" + new_folder(spark, "export-uri"))
+    assert sorted(map(tuple, back.collect())) == [(1, "1 1001 a"), (2, "2 1002 b")]
