@@ -66,3 +66,10 @@ def test_load_and_rank_keeps_categories_exact(spark):
 def test_group_lists_plan_limits_before_shuffle(spark, tables):
     plan = plan_text(revenue.top_revenue_lists(read_table(spark, tables, "product_revenue"), 2))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_totals_of_empty_input_are_null(spark):
+    empty = spark.createDataFrame([], revenue.REVENUE_COLUMNS)
+    assert revenue.total_revenue(empty).first().total is None
+    assert revenue.top_revenues(empty, 3).count() == 0
+    assert revenue.positions_in_category(empty).count() == 0
