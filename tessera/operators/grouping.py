@@ -1,22 +1,24 @@
-"""Grouping operators: value lists per key, split for large groups, and their inverse."""
+"""Grouping operators: bounded value lists per key, and their inverse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index within its partition in the lower 33 bits
 
-def group_values(df: DataFrame, key: str, value: str, buckets: int = 64) -> DataFrame:
-    """(key, bucket, values): the non-null values of each key gathered into lists.
 
-    A key's values are spread over ``buckets`` lists by a hash of the row's position in its partition, so a key
-    holding a large share of the rows becomes many bounded lists instead of one huge list in one task.
-    Concatenating a key's lists gives all its values.
+def group_values(df: DataFrame, key: str, value: str, max_list: int = 100_000) -> DataFrame:
+    """(key, part, chunk, values): the non-null values of each key gathered into lists of bounded length.
+
+    A key's values are listed per input partition and in chunks of at most ``max_list`` rows, so a key that
+    holds a large share of all rows becomes many bounded lists instead of one list held by one task.
+    Concatenating all lists of a key gives exactly its values.
     """
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.spark_partition_id()), F.lit(buckets))
+    index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (
-        df.select(key, value, salt.alias("bucket"))
-        .groupBy(key, "bucket")
+        df.select(key, value, F.spark_partition_id().alias("part"), F.floor(index / F.lit(max_list)).alias("chunk"))
+        .groupBy(key, "part", "chunk")
         .agg(F.collect_list(value).alias("values"))
     )
 

@@ -73,3 +73,12 @@ def test_totals_of_empty_input_are_null(spark):
     assert revenue.total_revenue(empty).first().total is None
     assert revenue.top_revenues(empty, 3).count() == 0
     assert revenue.positions_in_category(empty).count() == 0
+
+
+def test_value_lists_are_bounded(spark):
+    from tessera.operators.grouping import group_values, ungroup_values
+
+    df = spark.range(5000).selectExpr("'hot' AS k", "id AS v").repartition(3)
+    lists = group_values(df, "k", "v", max_list=100)
+    assert max(len(r["values"]) for r in lists.collect()) <= 100
+    assert sorted(r.v for r in ungroup_values(lists, "k", "v").collect()) == list(range(5000))
