@@ -3,6 +3,9 @@
 A click line is ``EPOCH_MS AD_ID USER_NAME``; ``tessera.functions.click_fields`` cuts it by the space rule into
 time, ad and user pieces (absent pieces are null). Blacklist and catalog sides are reduced to one row per key
 before joining, and only broadcast after their size is checked.
+
+Each ``run_*`` function loads the job's input tables from a folder of Parquet files (``<name>.parquet``) and
+returns the job's result for them.
 """
 
 from __future__ import annotations

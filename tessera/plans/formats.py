@@ -1,4 +1,8 @@
-"""Storage round trips: several file formats, named catalog tables, and GBK-encoded byte lines."""
+"""Storage round trips: several file formats, named catalog tables, and GBK-encoded byte lines.
+
+Each ``run_*`` function loads the job's input tables from a folder of Parquet files (``<name>.parquet``) and
+returns the job's result for them.
+"""
 
 from __future__ import annotations
 

@@ -3,6 +3,9 @@
 The code of a line comes from ``tessera.functions.log_code`` (the first comma-separated piece starting with
 ``"code":"``). Every count is a partial aggregation before one shuffle on the grouping keys, so a host or code
 holding a large share of the lines is combined inside each partition first.
+
+Each ``run_*`` function loads the job's input tables from a folder of Parquet files (``<name>.parquet``) and
+returns the job's result for them.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Categories compare exactly (case and spaces count) and a null category is a group of its own. Per-category
 rankings use a window with a row limit, which Spark evaluates partially before the shuffle; unlimited
 per-category positions use distributed global positions instead of one task per category.
+
+Each ``run_*`` function loads the job's input tables from a folder of Parquet files (``<name>.parquet``) and
+returns the job's result for them.
 """
 
 from __future__ import annotations

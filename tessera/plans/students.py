@@ -2,6 +2,9 @@
 
 Score lines are parsed with Spark's JSON parser (``tessera.functions.score_record``); info lines are cut at
 commas (``tessera.functions.info_fields``). Names match exactly; a null name never joins.
+
+Each ``run_*`` function loads the job's input tables from a folder of Parquet files (``<name>.parquet``) and
+returns the job's result for them.
 """
 
 from __future__ import annotations

@@ -2,6 +2,9 @@
 
 Tokens follow ``tessera.functions.space_tokens``. Counting is a partial aggregation in every partition followed
 by one shuffle of (word, partial count) pairs, so a very frequent word is combined before it crosses the network.
+
+Each ``run_*`` function loads the job's input tables from a folder of Parquet files (``<name>.parquet``) and
+returns the job's result for them.
 """
 
 from __future__ import annotations
