@@ -152,3 +152,15 @@ def test_update_state_by_key_keeps_and_forgets(spark):
     run()
     rows = sorted((r.batch_id, r.k, r.total) for r in read_batches(spark, sink, "k string, total bigint").collect())
     assert [(k, t) for _, k, t in rows] == [("a", 1), ("b", 2), ("a", 5)]
+
+
+def test_blacklist_filter_on_a_processing_time_trigger(spark):
+    from tessera.streaming.sinks import read_batches, start_every, stop_when_idle
+
+    rows, stream, sink, ckpt = _click_stream(spark, "clk-live")
+    bl = spark.createDataFrame(BLACKLIST, "user_name string, enabled boolean")
+    query = start_every(jobs.blacklist_filter_writer(stream, bl, sink), ckpt, "1 second")
+    query.processAllAvailable()
+    stop_when_idle(query)
+    kept = read_batches(spark, sink, "click_id bigint, line string").drop("batch_id")
+    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, clicks.without_blocked(rows, bl).collect()))
