@@ -25,6 +25,7 @@ from tessera.operators.rows import (
     sample_fraction,
     sample_n,
 )
+from tessera.operators.ranking import top_k
 from tessera.operators.udfs import map_partitions, map_records
 from tessera.plans.words import java_space_split
 from tessera.session import new_folder, read_table
@@ -88,6 +89,16 @@ FROM (SELECT arrived_at, CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN T
       FROM {_FIELDS_SQL}) WHERE t IS NOT NULL GROUP BY 1
 """
 
+# Reference SQL: the ten ads with the most unblocked clicks (ties by ad id).
+TOP_ADS_BY_VALID_CLICKS_SQL = f"""
+SELECT rank, ad_id, cnt FROM (
+  SELECT (row_number() OVER (ORDER BY count(*) DESC, ad_id))::INTEGER AS rank, ad_id, count(*)::BIGINT AS cnt
+  FROM (SELECT CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS ad_id
+        FROM {_FIELDS_SQL} c
+        WHERE p[3] IS NULL OR NOT EXISTS (SELECT 1 FROM click_blacklist b WHERE b.enabled AND b.user_name = c.p[3]))
+  WHERE ad_id IS NOT NULL GROUP BY ad_id) WHERE rank <= 10
+"""
+
 # Reference SQL: one label per ad.
 AD_LABELS_SQL = "SELECT ad_id, concat_ws(':', ad_id, advertiser, category) AS label FROM ad_catalog"
 
@@ -199,6 +210,18 @@ def delay_histogram(clicks: DataFrame) -> DataFrame:
     )
 
 
+def top_ads(clicks: DataFrame, blacklist: DataFrame, k: int = 10) -> DataFrame:
+    """(rank, ad_id, cnt): the ``k`` ads with the most clicks of unblocked users (ties by ad id).
+
+    Clicks are counted per ad with partial aggregation, then only the per-ad counts are ranked.
+    """
+    kept = drop_flagged(with_fields(clicks), F.col("user_name"), blacklist, "user_name", "enabled")
+    ads = kept.select(strict_integer("ad").alias("ad_id")).where(F.col("ad_id").isNotNull())
+    per_ad = ads.groupBy("ad_id").agg(F.count(F.lit(1)).alias("cnt"))
+    best = top_k(per_ad, [F.col("cnt").desc(), F.col("ad_id").asc()], k, "rank")
+    return best.select(F.col("rank").cast("int").alias("rank"), "ad_id", "cnt")
+
+
 def clicks_per_user(clicks: DataFrame) -> DataFrame:
     """(user_name, cnt) for every non-null user piece, exact comparison."""
     users = with_fields(clicks).where(F.col("user_name").isNotNull())
@@ -269,6 +292,10 @@ def run_click_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame
     return delay_histogram(_clicks(spark, tables_dir))
 
 
+def run_top_ads_by_valid_clicks(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return top_ads(_clicks(spark, tables_dir), read_table(spark, tables_dir, "click_blacklist"), k)
+
+
 def run_clicks_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks_per_user(_clicks(spark, tables_dir))
 

@@ -64,6 +64,13 @@ SELECT product, category, revenue FROM (
   FROM product_revenue) WHERE rn <= 2
 """
 
+# Reference SQL: each category's share of all revenue.
+REVENUE_SHARE_BY_CATEGORY_SQL = """
+SELECT category, sum(revenue)::BIGINT AS total,
+       sum(revenue)::DOUBLE / (SELECT sum(revenue) FROM product_revenue)::DOUBLE AS share
+FROM product_revenue GROUP BY category
+"""
+
 _TOP_PER_CATEGORY_QUERY = """
 SELECT product, category, revenue FROM (
   SELECT product, category, revenue,
@@ -83,6 +90,18 @@ def total_revenue(rows: DataFrame) -> DataFrame:
     return rows.agg(F.sum("revenue").alias("total"))
 
 
+def revenue_shares(rows: DataFrame) -> DataFrame:
+    """(category, total, share): each category's total and its fraction of the overall total.
+
+    The overall total is one number, computed by a global aggregate and applied to the per-category totals as
+    a constant; share is null when a total is null.
+    """
+    overall = rows.agg(F.sum("revenue")).first()[0]
+    totals = revenue_by_category(rows)
+    share = F.col("total").cast("double") / F.lit(overall).cast("double") if overall else F.lit(None).cast("double")
+    return totals.select("category", "total", share.alias("share"))
+
+
 def top_revenues(rows: DataFrame, n: int = 3) -> DataFrame:
     """(pos, revenue): the ``n`` largest non-null revenues, duplicates kept."""
     values = rows.where(F.col("revenue").isNotNull()).select("revenue")
@@ -137,6 +156,10 @@ def run_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_by_category(_rows(spark, tables_dir))
 
 
+def run_revenue_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_shares(_rows(spark, tables_dir))
+
+
 def run_total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_revenue(_rows(spark, tables_dir))
 

@@ -82,3 +82,12 @@ def test_value_lists_are_bounded(spark):
     lists = group_values(df, "k", "v", max_list=100)
     assert max(len(r["values"]) for r in lists.collect()) <= 100
     assert sorted(r.v for r in ungroup_values(lists, "k", "v").collect()) == list(range(5000))
+
+
+def test_revenue_shares(spark):
+    got = {r.category: (r.total, r.share) for r in revenue.revenue_shares(_df(spark)).collect()}
+    overall = sum(r[2] for r in ROWS if r[2] is not None)
+    assert got["phones"] == (1700, 1700 / overall) and got["solo"] == (None, None)
+    assert abs(sum(s for _, s in got.values() if s is not None) - 1.0) < 1e-9
+    zero = spark.createDataFrame([("p", "c", None)], revenue.REVENUE_COLUMNS)
+    assert revenue.revenue_shares(zero).first().share is None
