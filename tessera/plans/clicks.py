@@ -144,10 +144,11 @@ def with_advertiser_per_partition(clicks: DataFrame, catalog: DataFrame) -> Data
     catalog beyond ``MAX_MAP_ROWS`` is joined instead.
     """
     parsed = clicks.select("click_id", strict_integer(click_fields("line")["ad"]).alias("ad_id"))
-    pairs = catalog.select("ad_id", "advertiser")
-    if pairs.limit(MAX_MAP_ROWS + 1).count() > MAX_MAP_ROWS:
+    try:
+        rows = fetch_rows(catalog.select("ad_id", "advertiser"), MAX_MAP_ROWS)
+    except ValueError:
         return with_advertiser(clicks, catalog)
-    entries = {r.ad_id: r.advertiser for r in fetch_rows(pairs, MAX_MAP_ROWS)}
+    entries = {r.ad_id: r.advertiser for r in rows}
     shared = clicks.sparkSession.sparkContext.broadcast(entries)
 
     def make_lookup() -> Callable[[pd.DataFrame], pd.DataFrame]:
