@@ -111,3 +111,11 @@ def test_partition_export_to_file_uri(spark):
     df = spark.createDataFrame([(1, "1 1001 a"), (2, "2 1002 b")], "click_id long, line string").repartition(2)
     back = clicks.export_and_read_back(df, "file:" + new_folder(spark, "export-uri"))
     assert sorted(map(tuple, back.collect())) == [(1, "1 1001 a"), (2, "2 1002 b")]
+
+
+def test_per_partition_lookup_falls_back_to_a_join_for_large_catalogs(spark, tables, monkeypatch):
+    c = read_table(spark, tables, "ad_click_lines")
+    cat = read_table(spark, tables, "ad_catalog")
+    monkeypatch.setattr(clicks, "MAX_MAP_ROWS", 10)
+    a = Counter(tuple(r) for r in clicks.with_advertiser_per_partition(c, cat).collect())
+    assert a == Counter(tuple(r) for r in clicks.with_advertiser(c, cat).collect())
