@@ -164,3 +164,23 @@ def test_blacklist_filter_on_a_processing_time_trigger(spark):
     stop_when_idle(query)
     kept = read_batches(spark, sink, "click_id bigint, line string").drop("batch_id")
     assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, clicks.without_blocked(rows, bl).collect()))
+
+
+def test_interval_counts_do_not_depend_on_batch_cuts(spark):
+    import random
+
+    random.seed(11)
+    vocab = ["a", "b", "", "c ", "d  e"]
+    files = [(f"g{i}", [" ".join(random.choices(vocab, k=3)) for _ in range(3)], random.randint(0, 40))
+             for i in range(12)]
+    want = Counter()
+    for _, lines, at in files:
+        for line in lines:
+            for token in words.java_space_split(line):
+                want[(_ts(at // 5 * 5), token)] += 1
+    for per_trigger in (1, 5):
+        src, sink, ckpt = _folders(spark, f"cuts{per_trigger}")
+        for name, lines, at in files:
+            _drop_file(src, name, lines, at)
+        got = jobs.interval_word_counts_stream(text_file_lines(spark, src, per_trigger, OPTIONS), sink, ckpt)
+        assert {(r.batch_start, r.word): r.cnt for r in got.collect()} == dict(want)
