@@ -16,6 +16,7 @@ from tessera.functions import space_tokens
 from tessera.operators.ranking import top_k, with_position
 from tessera.operators.udfs import explode_with
 from tessera.session import read_table
+from tessera.sources.catalog import save_as_table
 from tessera.sources.files import read_text_lines
 
 # Reference SQL (DuckDB, view word_lines): occurrences of every token over all lines.
@@ -77,13 +78,11 @@ def word_counts_by(lines: DataFrame, key: str, column: str = "value") -> DataFra
     return words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def count_words_in_folder(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:
-    """Count the words of all text files under ``text_dir``, save the counts as Parquet in ``out_dir``.
-
-    Returns the saved table.
-    """
-    word_counts(read_text_lines(spark, text_dir)).write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def count_words_in_folder(spark: SparkSession, text_dir: str, table: str) -> DataFrame:
+    """Count the words of all text files under ``text_dir`` and save the counts as the catalog table ``table``
+    (replacing an older one). Returns the saved table."""
+    name = save_as_table(word_counts(read_text_lines(spark, text_dir)), table, fmt="parquet")
+    return spark.table(name)
 
 
 def ranked_word_counts(lines: DataFrame, column: str = "value") -> DataFrame:

@@ -3,7 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tessera.plans import words
-from tessera.session import new_folder, read_table
+from tessera.session import new_folder, read_table, unique_name
 
 # Made-up lines covering the token rule's edge cases.
 LINES = ["the cat  the ", "", "   ", " the", "Spark spark SPARK", "data, data", "tab\there", "cr\r", "café café"]
@@ -60,7 +60,7 @@ def test_line_token_counts_and_function_tokens(spark):
 def test_count_words_in_folder_keeps_carriage_returns(spark):
     folder = new_folder(spark, "test-words")
     spark.createDataFrame([("a b\r",), ("",), ("a",)], "value string").coalesce(1).write.text(folder)
-    got = {r.word: r.cnt for r in words.count_words_in_folder(spark, folder, new_folder(spark, "out")).collect()}
+    got = {r.word: r.cnt for r in words.count_words_in_folder(spark, folder, unique_name("counts")).collect()}
     assert got == {"a": 2, "b\r": 1, "": 1}
 
 
