@@ -184,3 +184,17 @@ def test_interval_counts_do_not_depend_on_batch_cuts(spark):
             _drop_file(src, name, lines, at)
         got = jobs.interval_word_counts_stream(text_file_lines(spark, src, per_trigger, OPTIONS), sink, ckpt)
         assert {(r.batch_start, r.word): r.cnt for r in got.collect()} == dict(want)
+
+
+def test_error_rate_per_sliding_window(spark):
+    src, sink, ckpt = _folders(spark, "errors")
+    # Made-up log lines: two at 1 s (one ERROR), one stack-trace line at 15 s.
+    rows = [(1, _ts(1), "2025-06-02 00:00:00.000 ERROR [t] a - boom"),
+            (2, _ts(1), "2025-06-02 00:00:00.000 INFO [t] a - ok"),
+            (3, _ts(15), "\tat com.example.A.b(A.java:1)")]
+    schema = "log_id long, received_at timestamp, line string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    got = jobs.error_rate_sliding_stream(row_files(spark, src, schema, options=OPTIONS), sink, ckpt).collect()
+    by_start = {r.window_start: (r.lines, r.errors, r.error_rate) for r in got}
+    assert by_start[_ts(0)] == (3, 1, 1 / 3) and by_start[_ts(10)] == (1, 0, 0.0)
+    assert by_start[_ts(-50)] == (2, 1, 0.5) and len(by_start) == 7
