@@ -198,3 +198,12 @@ def test_error_rate_per_sliding_window(spark):
     by_start = {r.window_start: (r.lines, r.errors, r.error_rate) for r in got}
     assert by_start[_ts(0)] == (3, 1, 1 / 3) and by_start[_ts(10)] == (1, 0, 0.0)
     assert by_start[_ts(-50)] == (2, 1, 0.5) and len(by_start) == 7
+
+
+def test_socket_source_plan_is_built_without_connecting(spark):
+    from tessera.streaming.sources import socket_lines
+
+    lines = socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["value", "arrived_at"]
+    counts = jobs.interval_word_counts(lines)
+    assert counts.isStreaming and counts.columns == ["batch_start", "word", "cnt"]
