@@ -99,6 +99,14 @@ SELECT rank, ad_id, cnt FROM (
   WHERE ad_id IS NOT NULL GROUP BY ad_id) WHERE rank <= 10
 """
 
+# Reference SQL: distinct unblocked users per ad piece.
+DISTINCT_USERS_PER_AD_SQL = f"""
+SELECT p[2] AS ad, count(DISTINCT p[3])::BIGINT AS users FROM {_FIELDS_SQL} c
+WHERE p[3] IS NOT NULL AND p[2] IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM click_blacklist b WHERE b.enabled AND b.user_name = c.p[3])
+GROUP BY 1
+"""
+
 # Reference SQL: one label per ad.
 AD_LABELS_SQL = "SELECT ad_id, concat_ws(':', ad_id, advertiser, category) AS label FROM ad_catalog"
 
@@ -223,6 +231,17 @@ def top_ads(clicks: DataFrame, blacklist: DataFrame, k: int = 10) -> DataFrame:
     return best.select(F.col("rank").cast("int").alias("rank"), "ad_id", "cnt")
 
 
+def distinct_users_per_ad(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """(ad, users): the exact number of distinct unblocked users per ad piece.
+
+    (ad, user) pairs are de-duplicated in every partition before the shuffle, so a popular ad is not counted
+    from its raw clicks in one task.
+    """
+    kept = drop_flagged(with_fields(clicks), F.col("user_name"), blacklist, "user_name", "enabled")
+    pairs = kept.where(F.col("user_name").isNotNull() & F.col("ad").isNotNull()).select("ad", "user_name").distinct()
+    return pairs.groupBy("ad").agg(F.count(F.lit(1)).alias("users"))
+
+
 def clicks_per_user(clicks: DataFrame) -> DataFrame:
     """(user_name, cnt) for every non-null user piece, exact comparison."""
     users = with_fields(clicks).where(F.col("user_name").isNotNull())
@@ -297,6 +316,10 @@ def run_top_ads_by_valid_clicks(spark: SparkSession, tables_dir: str, k: int = 1
     return top_ads(_clicks(spark, tables_dir), read_table(spark, tables_dir, "click_blacklist"), k)
 
 
+def run_distinct_users_per_ad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinct_users_per_ad(_clicks(spark, tables_dir), read_table(spark, tables_dir, "click_blacklist"))
+
+
 def run_clicks_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks_per_user(_clicks(spark, tables_dir))
 
