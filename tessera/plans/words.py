@@ -62,6 +62,16 @@ SELECT file_name, word, count(*)::BIGINT AS cnt FROM w GROUP BY file_name, word
 """
 
 
+# Reference SQL: occurrences of every token per hour of arrival.
+WORD_COUNT_BY_HOUR_SQL = """
+WITH w AS (
+  SELECT to_timestamp((epoch_us(arrived_at) // 3600000000) * 3600) AS hour,
+         unnest(string_split(rtrim(value, ' '), ' ')) AS word
+  FROM word_lines WHERE value = '' OR rtrim(value, ' ') <> '')
+SELECT hour, word, count(*)::BIGINT AS cnt FROM w GROUP BY hour, word
+"""
+
+
 def tokens(lines: DataFrame, column: str = "value") -> DataFrame:
     """One row (``word``) per token of every line."""
     return lines.select(F.explode(space_tokens(column)).alias("word"))
@@ -143,3 +153,10 @@ def run_line_tokens_by_function(spark: SparkSession, tables_dir: str) -> DataFra
 def run_word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per source file of the ``word_lines`` table."""
     return word_counts_by(read_table(spark, tables_dir, "word_lines"), "file_name")
+
+
+def run_word_count_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per hour of arrival (hours aligned to the epoch) of the ``word_lines`` table."""
+    lines = read_table(spark, tables_dir, "word_lines")
+    hourly = lines.withColumn("hour", F.window("arrived_at", "1 hour").start)
+    return word_counts_by(hourly, "hour")
