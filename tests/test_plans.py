@@ -49,3 +49,18 @@ def test_global_top_k_is_not_a_full_sort(spark, tables):
 def test_counts_aggregate_before_the_shuffle(spark, tables):
     plan = plan_text(words.word_counts(read_table(spark, tables, "word_lines")))
     assert "partial_count" in plan
+
+
+def test_position_offsets_are_broadcast(spark, tables):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.ranking import with_position
+
+    plan = plan_text(with_position(read_table(spark, tables, "sys_users"), [F.col("user_id")]))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_distinct_pairs_are_reduced_before_the_shuffle(spark, tables):
+    plan = plan_text(clicks.distinct_users_per_ad(read_table(spark, tables, "ad_click_lines"),
+                                                  read_table(spark, tables, "click_blacklist")))
+    assert plan.count("HashAggregate") >= 4
