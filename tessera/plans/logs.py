@@ -95,6 +95,16 @@ SELECT log_id, received_at, event_ms, (epoch_us(received_at) // 1000 - event_ms)
 """
 
 
+# Reference SQL: share of ERROR lines among lines with a level, per host.
+HOST_ERROR_RATE_SQL = r"""
+SELECT host, count(*)::BIGINT AS lines, count(*) FILTER (WHERE level = 'ERROR')::BIGINT AS errors,
+       (count(*) FILTER (WHERE level = 'ERROR'))::DOUBLE / count(*)::DOUBLE AS error_rate
+FROM (SELECT host, regexp_extract(line,
+        '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([^ ]+) ', 2) AS level
+      FROM app_log_lines) WHERE level <> '' GROUP BY host
+"""
+
+
 def log_level(line: str = "line"):
     """Level word of a line that starts with ``yyyy-MM-dd HH:mm:ss.SSS LEVEL``; null for other lines."""
     level = F.regexp_extract(F.col(line), _PREFIX, 2)
@@ -116,6 +126,17 @@ def count_by_level(lines: DataFrame) -> DataFrame:
     return levels.groupBy("level").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def error_rate_by_host(lines: DataFrame) -> DataFrame:
+    """(host, lines, errors, error_rate): per host (null host one group), lines that carry a level, those at
+    level ERROR, and their ratio."""
+    levelled = lines.select("host", log_level().alias("level")).where(F.col("level").isNotNull())
+    counts = levelled.groupBy("host").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(F.col("level") == F.lit("ERROR"), 1).otherwise(0)).cast("bigint").alias("errors"),
+    )
+    return counts.withColumn("error_rate", F.col("errors").cast("double") / F.col("lines").cast("double"))
+
+
 def late_rows(lines: DataFrame, min_delay_ms: int = 60_000) -> DataFrame:
     """(log_id, received_at, event_ms, delay_ms) of rows that arrived more than ``min_delay_ms`` after the
     event time in their line; every shipped row counts. ``delay_ms`` is received_at in whole milliseconds
@@ -234,3 +255,7 @@ def run_log_level_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_late_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows(read_table(spark, tables_dir, "app_log_lines"))
+
+
+def run_host_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return error_rate_by_host(read_table(spark, tables_dir, "app_log_lines"))
