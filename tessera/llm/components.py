@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpointed to the shared folder. Loops and repeated edges change nothing; a null node has no edges.
     """
     shared_root(edges.sparkSession)  # makes sure a checkpoint folder is set
-    stars, before = _changed(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b"))
+    stars, before = _changed(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.min("b").alias("_least"))

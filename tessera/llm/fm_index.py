@@ -14,7 +14,7 @@ class FmIndex:
     """Index of ``symbols``, non-negative integers without large gaps, for patterns of at most ``depth``."""
 
     def __init__(self, symbols: np.ndarray, depth: int):
-        self.symbols = symbols.astype(np.int64)
+        self.symbols = np.append(symbols.astype(np.int64) + 1, 0)  # the end is smaller than any symbol
         rank, known = self.symbols, 1
         while known < depth:
             following = np.zeros_like(rank)

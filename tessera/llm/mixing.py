@@ -138,9 +138,8 @@ def mix_sources(
     targets = source_targets(totals, share, weights, limit).withColumnRenamed("source", "_source").checkpoint()
     rows = _with_source(sized, targets)
     is_heavy = F.col("size") > F.col("source_size") * F.lit(HEAVY)
-    heavy = _copies(rows.where(is_heavy), targets.select("_source", (F.col("target") / F.col("source_size")).alias("_ratio")))
-
-    heavy = heavy.checkpoint()
+    average = targets.select("_source", F.try_divide("target", "source_size").alias("_ratio"))
+    heavy = _copies(rows.where(is_heavy), average).checkpoint()
     done = heavy.groupBy(F.col("source").alias("_done")).agg(
         F.sum("size").alias("_size"), F.sum(F.col("copies") * F.col("size")).alias("_taken")
     )

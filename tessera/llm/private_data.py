@@ -88,6 +88,16 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def is_valid(kind: str, text: str) -> bool:
+    """Whether the numbers of an address, card or phone number can be real; an email address always passes."""
+    if kind == "ip":
+        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in re.findall("[0-9]+", text)[:4])
+    digits = "".join(re.findall("[0-9]", text))
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and passes_luhn(digits)
+    return kind != "phone" or 9 <= len(digits) <= 15
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) found by the strict patterns, by kind and start."""
     found, after = [], 0
@@ -99,16 +109,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
         if start < at.start() and domain:
             after = domain.end()
             found.append(("email", start, after))
-    for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
-            found.append(("ip", *m.span()))
-    for m in CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if 13 <= len(digits) <= 19 and passes_luhn(digits):
-            found.append(("card", *m.span()))
-    for m in PHONE.finditer(text):
-        if 9 <= sum(map(str.isdigit, m[0])) <= 15:
-            found.append(("phone", *m.span()))
+    for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE)):
+        found += [(kind, *m.span()) for m in pattern.finditer(text) if is_valid(kind, m[0])]
     return found
 
 
@@ -181,12 +183,12 @@ def model_spans(texts: Sequence[str], model: Crf) -> list[list[tuple[str, int, i
 
 
 def find_spans(texts: Sequence[str | None], model: Crf) -> list[tuple[list, list]]:
-    """For each text the pattern spans, and all spans: those and the field's that do not overlap them."""
+    """For each text the pattern spans, and all spans: those and the field's valid ones that do not overlap them."""
     hinted = [i for i, t in enumerate(texts) if t and HINT.search(t)]
     result: list[tuple[list, list]] = [([], []) for _ in texts]
     for i, more in zip(hinted, model_spans([texts[i] for i in hinted], model)):
         base = pattern_spans(texts[i])
-        more = [x for x in more if all(x[2] <= b[1] or b[2] <= x[1] for b in base)]
+        more = [x for x in more if is_valid(x[0], texts[i][x[1] : x[2]]) and all(x[2] <= b[1] or b[2] <= x[1] for b in base)]
         result[i] = base, sorted(base + more, key=lambda s: (KINDS.index(s[0]), s[1]))
     return result
 
