@@ -91,7 +91,7 @@ def passes_luhn(digits: str) -> bool:
 def is_valid(kind: str, text: str) -> bool:
     """Whether the numbers of an address, card or phone number can be real; an email address always passes."""
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in re.findall("[0-9]+", text)[:4])
+        return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in re.findall("[0-9]+", text)[:4])
     digits = "".join(re.findall("[0-9]", text))
     if kind == "card":
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
