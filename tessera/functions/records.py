@@ -41,5 +41,5 @@ def info_fields(value: Column | str) -> Column:
     """
     fields = F.split(_col(value), ",")
     age_text = F.get(fields, 1)
-    age = F.when(age_text.rlike(r"^[+-]?[0-9]+$"), age_text.try_cast("int"))
+    age = F.when(age_text.rlike(r"^[+-]?[0-9]+\z"), age_text.try_cast("int"))
     return F.struct(F.get(fields, 0).alias("name"), age.alias("age"))

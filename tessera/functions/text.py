@@ -34,7 +34,7 @@ def space_tokens(line: Column | str) -> Column:
 def strict_integer(text: Column | str) -> Column:
     """``text`` as a bigint when it is an optionally signed run of ASCII digits, else null (never an error)."""
     s = _col(text)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("bigint"))
 
 
 def log_code(line: Column | str) -> Column:

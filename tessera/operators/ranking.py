@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import bounded_broadcast
 from tessera.session import shared_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the lower 33 bits
@@ -81,7 +82,7 @@ def with_group_position(
 
     A window partitioned by the keys would put a large group into a single task. Instead the rows get a global
     position in (keys, order) -- spread over all partitions even within one group -- and each group's first
-    position is subtracted. The per-group table has one row per group; the planner chooses how to join it.
+    position is subtracted. The per-group table, one row per group, is broadcast while it is small.
     """
     key_order = [F.col(k).asc_nulls_first() for k in keys]
     ranked = with_position(df, [*key_order, *order], "_gpos")
@@ -90,7 +91,7 @@ def with_group_position(
     starts = starts.select(*[F.col(k).alias(v) for k, v in renamed.items()], "_start")
     cond = [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
     return (
-        ranked.join(starts, cond)
+        ranked.join(bounded_broadcast(starts, 1_000_000), cond)
         .withColumn(name, F.col("_gpos") - F.col("_start") + F.lit(1))
         .select(*df.columns, name)
     )

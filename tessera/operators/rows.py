@@ -3,39 +3,67 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli sampling in every partition).
+def stored_row() -> list[Column]:
+    """Columns that identify a row of Parquet files: the file's name and the row's number in it."""
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
 
-    The same seed over the same input files gives the same rows.
+
+def _draw(seed: int, identity: Sequence[Column] | None) -> Column:
+    """A number that looks random, the same for a row in every run and however the files are split."""
+    return F.xxhash64(F.lit(seed), *(identity or stored_row()))
+
+
+def sample_fraction(df: DataFrame, fraction: float, seed: int, identity: Sequence[Column] | None = None) -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
+
+    The same seed over the same rows gives the same sample. ``identity`` tells rows apart; by default they are those
+    of Parquet files, which ``df`` must then read directly.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    share = F.shiftrightunsigned(_draw(seed, identity), 11) / F.lit(float(1 << 53))
+    return df.where(share < F.lit(fraction))
 
 
-def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_n(df: DataFrame, n: int, seed: int, identity: Sequence[Column] | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows drawn uniformly without replacement.
 
-    Every row gets a seeded random number and the ``n`` smallest are kept; the planner keeps only n rows per
-    partition before merging, so the input is never sorted as a whole.
+    Every row gets a seeded number (see ``sample_fraction``) and the ``n`` smallest are kept; the planner keeps only
+    n rows per partition before merging, so the input is never sorted as a whole.
     """
-    cols = df.columns
-    return df.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(n).select(*cols)
+    return df.withColumn("_draw", _draw(seed, identity)).orderBy("_draw").limit(n).select(*df.columns)
+
 
+def fetch_rows(df: DataFrame, max_rows: int | None = None) -> list:
+    """All rows of ``df`` delivered to the calling program, one partition at a time.
 
-def fetch_rows(df: DataFrame, max_rows: int) -> list:
-    """All rows of ``df`` delivered to the calling program; refuses results larger than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    With ``max_rows`` a larger result is refused.
+    """
+    rows = list((df if max_rows is None else df.limit(max_rows + 1)).toLocalIterator())
+    if max_rows is not None and len(rows) > max_rows:
         raise ValueError(f"result has more than {max_rows} rows; write it to storage instead of fetching it")
     return rows
 
 
+def rewrite_as_files(df: DataFrame, n: int, folder: str) -> DataFrame:
+    """Write ``df`` as ``n`` Parquet files of about equal size into the new ``folder``; (file_no, n_rows) per file.
+
+    The counts come from the files themselves. A file that would be empty is reported with 0 rows.
+    """
+    redistribute(df, n).write.parquet(folder)
+    spark = df.sparkSession
+    sizes = spark.read.parquet(folder).groupBy(F.col("_metadata.file_name").alias("_file")).agg(F.count(F.lit(1)).alias("n_rows"))
+    # At most n rows are numbered.
+    numbered = sizes.select((F.row_number().over(Window.orderBy("_file")) - F.lit(1)).alias("file_no"), "n_rows")
+    every = spark.range(n).select(F.col("id").cast("int").alias("file_no"))
+    return every.join(numbered, "file_no", "left").na.fill(0, ["n_rows"])
+
+
 def export_partitions_tsv(df: DataFrame, key: str, text: str, folder: str) -> int:
     """Every partition writes its rows to its own file ``part-NNNNN.tsv`` in ``folder``: key, a tab, text.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
@@ -43,7 +44,7 @@ def explode_with(
     ``fn`` runs in a Python table function (UDTF) joined laterally to ``df``; a null value yields no rows.
     """
 
-    @udtf(returnType=f"{pos_name} int, {item_name} string")
+    @udtf(returnType=f"{pos_name} int, {item_name} string", useArrow=True)
     class ItemsOf:
         def eval(self, value: str | None) -> Iterator[tuple[int, str]]:
             if value is None:
@@ -62,22 +63,23 @@ def explode_with(
 
 
 def map_partitions(
-    df: DataFrame,
-    make_fn: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
-    schema: str,
+    df: DataFrame, make_fn: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Run a function over each partition's rows; ``make_fn`` is called once per partition to set it up.
 
     ``make_fn`` builds whatever per-partition state the function needs (a lookup map, a connection) and returns
-    the batch function, which maps each Arrow batch (as pandas) to output rows of ``schema``.
+    the batch function, which maps each Arrow batch to a batch with the columns of ``schema``.
     """
 
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fn = make_fn()
         for batch in batches:
             yield fn(batch)
 
-    return df.mapInPandas(per_partition, schema)
+    return df.mapInArrow(per_partition, schema)
+
+
+FOLDED_KEYS = 100_000  # keys whose partial states a task holds at once
 
 
 def fold_by_key(
@@ -91,40 +93,48 @@ def fold_by_key(
 ) -> DataFrame:
     """Per-key fold with a zero, a step and a merge, combined before the shuffle.
 
-    Each partition folds its own rows per key (``step`` gets the accumulator and one group's values as a pandas
-    Series), so only one partial state per key and partition crosses the network. The partial states are then
-    shuffled by key and merged pairwise with ``merge``, one Python call per partition rather than per key.
-    ``merge`` must be associative and commutative and ``zero`` its identity; the result then does not depend
-    on how rows are split. Output columns: the keys, then the fields of ``state_schema``.
+    Each task folds its rows per key (``step`` gets the accumulator and one group's values as a pandas Series, whole
+    numbers exact) and passes partial states on whenever it holds ``FOLDED_KEYS`` keys. They are shuffled and sorted
+    by key, so merging holds one key at a time. ``merge`` must be associative and commutative and ``zero`` its
+    identity; the result then does not depend on how rows are split. Output columns: the keys, then the fields of
+    ``state_schema``.
     """
     key_list = list(keys)
-    state_fields = [f.strip().split(" ")[0] for f in state_schema.split(",")]
-    out_schema = ", ".join(
-        [f"{f.name} {f.dataType.simpleString()}" for f in df.select(*key_list).schema.fields] + [state_schema]
-    )
+    key_types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*key_list).schema.fields)
+    out_schema = f"{key_types}, {state_schema}"
+    empty = df.sparkSession.createDataFrame([], out_schema).toArrow().schema
+
+    def table(states: dict[tuple, tuple]) -> pa.RecordBatch:
+        columns = zip(*((*k, *s) for k, s in states.items())) if states else [[]] * len(empty)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, empty)], schema=empty)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple, tuple] = {}
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, tuple] = {}
         for batch in batches:
-            for key, values in batch.groupby(key_list, dropna=False, sort=False)[value]:
-                k = key if isinstance(key, tuple) else (key,)
-                k = tuple(None if pd.isna(x) else x for x in k)
-                acc[k] = step(acc.get(k, zero), values)
-        rows = [(*k, *s) for k, s in acc.items()]
-        yield pd.DataFrame(rows, columns=[*key_list, *state_fields])
-
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # All partial states of a key sit in the same partition after the shuffle below.
-        merged: dict[tuple, tuple] = {}
+            rows = batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}.get)
+            for key, values in rows.groupby(key_list, dropna=False, sort=False)[value]:
+                k = tuple(None if pd.isna(x) else x for x in (key if isinstance(key, tuple) else (key,)))
+                held[k] = step(held.get(k, zero), values)
+            if len(held) >= FOLDED_KEYS:
+                yield table(held)
+                held = {}
+        yield table(held)
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: dict[tuple, tuple] = {}
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                k = tuple(None if pd.isna(x) else x for x in row[: len(key_list)])
-                state = tuple(row[len(key_list):])
-                merged[k] = merge(merged[k], state) if k in merged else merge(zero, state)
-        yield pd.DataFrame([(*k, *s) for k, s in merged.items()], columns=[*key_list, *state_fields])
-
-    partials = df.select(*key_list, value).mapInPandas(partial, out_schema)
-    return partials.repartition(*key_list).mapInPandas(final, out_schema)
+            done = {}
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                k, state = row[: len(key_list)], row[len(key_list) :]
+                if k not in last:
+                    done |= last
+                    last = {k: zero}
+                last[k] = merge(last[k], state)
+            yield table(done)
+        yield table(last)
+
+    partials = df.select(*key_list, value).mapInArrow(partial, out_schema)
+    return partials.repartition(*key_list).sortWithinPartitions(*key_list).mapInArrow(final, out_schema)
 
 
 def map_records(column: Column | str, fn: Callable[[str], tuple], schema: str) -> Column:

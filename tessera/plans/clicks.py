@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tessera.operators.rows import (
     export_partitions_tsv,
     fetch_rows,
     read_tsv_export,
+    rewrite_as_files,
     sample_fraction,
     sample_n,
 )
@@ -30,8 +33,6 @@ from tessera.operators.udfs import map_partitions, map_records
 from tessera.plans.words import java_space_split
 from tessera.session import new_folder, read_table
 
-# Catalogs up to this many rows are shipped to every task as a map; larger ones are joined instead.
-MAX_MAP_ROWS = 1_000_000
 
 _FIELDS_SQL = """(SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
    ELSE string_split(rtrim(line, ' '), ' ') END AS p FROM ad_click_lines)"""
@@ -148,25 +149,20 @@ def with_advertiser(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
 def with_advertiser_per_partition(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Same result as ``with_advertiser``, looked up by a function that loads the catalog map once per partition.
 
-    The (ad_id -> advertiser) map is fetched once, size-checked, and shipped to the tasks with the function; a
-    catalog beyond ``MAX_MAP_ROWS`` is joined instead.
+    The catalog is saved as Parquet in the shared folder, and each partition reads it from there.
     """
     parsed = clicks.select("click_id", strict_integer(click_fields("line")["ad"]).alias("ad_id"))
-    try:
-        rows = fetch_rows(catalog.select("ad_id", "advertiser"), MAX_MAP_ROWS)
-    except ValueError:
-        return with_advertiser(clicks, catalog)
-    entries = {r.ad_id: r.advertiser for r in rows}
-    shared = clicks.sparkSession.sparkContext.broadcast(entries)
-
-    def make_lookup() -> Callable[[pd.DataFrame], pd.DataFrame]:
-        table = pd.Series(shared.value, dtype="object")
-
-        def look_up(batch: pd.DataFrame) -> pd.DataFrame:
-            ads = batch["ad_id"].astype("Int64")
-            return pd.DataFrame(
-                {"click_id": batch["click_id"], "ad_id": ads, "advertiser": ads.map(table).astype("object")}
-            )
+    folder = new_folder(clicks.sparkSession, "ad-map")
+    catalog.where(F.col("ad_id").isNotNull()).select("ad_id", "advertiser").write.parquet(folder)
+
+    def make_lookup() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        files, path = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+        table = parquet.read_table(path, filesystem=files).combine_chunks()
+
+        def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+            ads = batch.column(1)
+            found = table["advertiser"].combine_chunks().take(pc.index_in(ads, table["ad_id"].combine_chunks()))
+            return pa.RecordBatch.from_arrays([batch.column(0), ads, found], names=["click_id", "ad_id", "advertiser"])
 
         return look_up
 
@@ -261,7 +257,7 @@ def clicks_of_listed_users(clicks: DataFrame, blacklist: DataFrame) -> DataFrame
 
 def listed_clickers(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Distinct names that are both click users and blacklist entries (any flag)."""
-    users = with_fields(clicks).where(F.col("user_name").isNotNull()).select("user_name")
+    users = with_fields(clicks).where(F.col("user_name").isNotNull()).select("user_name").distinct()
     return users.intersect(blacklist.select("user_name"))
 
 
@@ -358,9 +354,14 @@ def run_foreach_partition_export(spark: SparkSession, tables_dir: str) -> DataFr
     return export_and_read_back(_clicks(spark, tables_dir), new_folder(spark, "click-export"))
 
 
-def run_collect_rows(spark: SparkSession, tables_dir: str, max_rows: int = 100_000) -> DataFrame:
+def run_collect_rows(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
     """The ad catalog fetched to this program, then handed back as a DataFrame of the fetched rows."""
     catalog = read_table(spark, tables_dir, "ad_catalog").select(
         "ad_id", "advertiser", "category", "bid_cents", "active"
     )
     return spark.createDataFrame(fetch_rows(catalog, max_rows), catalog.schema)
+
+
+def run_click_files_compaction(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
+    """Rewrite the click data as ``n`` files of about equal size and report the rows in each."""
+    return rewrite_as_files(_clicks(spark, tables_dir), n, new_folder(spark, "click-files"))

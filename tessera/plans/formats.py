@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.charset import decode_lines
-from tessera.session import new_folder, read_table, unique_name
-from tessera.sources.catalog import save_as_table
+from tessera.session import new_folder, read_table
+from tessera.sources.catalog import EXACT_TEXT, save_as_table
 from tessera.sources.files import read_byte_lines, read_format, write_format
 
 # Formats written and read back by ``format_round_trip``, with the options each needs.
@@ -19,7 +19,7 @@ ROUND_TRIP_FORMATS = {
     "json": {},
     "parquet": {},
     "orc": {},
-    "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "csv": {"header": "true", **EXACT_TEXT},
 }
 
 _CATALOG_COLUMNS = "ad_id, advertiser, category, bid_cents, active"
@@ -74,7 +74,7 @@ def run_format_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_catalog_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_round_trip(_catalog(spark, tables_dir), unique_name("ad_catalog"))
+    return table_round_trip(_catalog(spark, tables_dir), "ad_catalog")
 
 
 def run_gbk_decode_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -229,20 +229,26 @@ def run_code_label_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_codes(count_by_code(read_table(spark, tables_dir, "app_log_lines")))
 
 
-def distinct_rows(rows: DataFrame, copies_share: str | None = None) -> DataFrame:
-    """One row per distinct whole row (nulls equal to nulls).
+def run_distinct_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipped log rows without exact repeats (nulls equal to nulls)."""
+    logs = read_table(spark, tables_dir, "app_log_lines")
+    return logs.select("log_id", "received_at", "host", "file_name", "line").distinct()
+
 
-    When rows that agree on ``copies_share`` are known to be exact copies, de-duplicating on that column alone
-    gives the same rows while hashing and comparing only the key instead of every column.
+def errors_per_file_and_hour(lines: DataFrame) -> DataFrame:
+    """(file_name, hour, cnt): lines that start with a valid time, a space and the word ERROR.
+
+    ``hour`` is the time written in the line, read as UTC and cut to the full hour.
     """
-    return rows.dropDuplicates([copies_share]) if copies_share else rows.distinct()
+    written = F.regexp_extract("line", r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ERROR(?: |\z)", 1)
+    time = F.try_to_timestamp(F.concat(written, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss.SSSX"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(time) / F.lit(3600)) * F.lit(3600)).alias("hour")
+    errors = lines.select("file_name", hour).where(F.col("hour").isNotNull())
+    return errors.groupBy("file_name", "hour").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def run_distinct_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shipped log rows without repeats; a shipper retry repeats a row exactly, so rows sharing a log_id are
-    copies and the key alone decides."""
-    logs = read_table(spark, tables_dir, "app_log_lines").select("log_id", "received_at", "host", "file_name", "line")
-    return distinct_rows(logs, "log_id")
+def run_file_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return errors_per_file_and_hour(read_table(spark, tables_dir, "app_log_lines"))
 
 
 def run_log_line_count_cached(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,8 +129,8 @@ def filter_enrich_save(spark: SparkSession, score_file: str, info: DataFrame, ou
 def join_filtered_via_tables(spark: SparkSession, info: DataFrame, records: DataFrame, info_table: str,
                              score_table: str, threshold: int = 80) -> DataFrame:
     """Drop and re-create an info table and a score table, load them, and join them in SQL on name."""
-    info_name = catalog.recreate_delimited_table(spark, info_table, "name STRING, age INT")
-    score_name = catalog.recreate_delimited_table(spark, score_table, "name STRING, score INT")
+    info_name = catalog.recreate_table(spark, info_table, "name STRING, age INT")
+    score_name = catalog.recreate_table(spark, score_table, "name STRING, score INT")
     catalog.insert_by_position(info.select("name", "age"), info_name)
     catalog.insert_by_position(records.select("name", F.col("score").cast("int")), score_name)
     return spark.sql(
@@ -232,7 +232,7 @@ def run_student_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_student_join_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_filtered_via_tables(spark, _info(spark, tables_dir), _records(spark, tables_dir),
-                                    unique_name("student_info"), unique_name("student_score"))
+                                    "student_info", "student_score")
 
 
 def run_student_records_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,8 +240,7 @@ def run_student_records_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_student_scores_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores_to_tables(spark, _records(spark, tables_dir), unique_name("score_json"),
-                            unique_name("score_by_position"), unique_name("score_by_query"))
+    return scores_to_tables(spark, _records(spark, tables_dir), "score_json", "score_by_position", "score_by_query")
 
 
 def run_save_mode_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:

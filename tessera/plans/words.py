@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import space_tokens
 from tessera.operators.ranking import top_k, with_position
 from tessera.operators.udfs import explode_with
-from tessera.session import read_table
+from tessera.session import new_folder, read_table
 from tessera.sources.catalog import save_as_table
 from tessera.sources.files import read_text_lines
 
@@ -131,8 +131,10 @@ def line_tokens_by_function(lines: DataFrame, key: str = "line_id", column: str
 
 
 def run_word_count_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ranked word counts of the ``word_lines`` table."""
-    return ranked_word_counts(read_table(spark, tables_dir, "word_lines"))
+    """Ranked word counts of the ``word_lines`` table, saved in rank order and read back."""
+    folder = new_folder(spark, "ranked-words")
+    ranked_word_counts(read_table(spark, tables_dir, "word_lines")).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def run_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -12,13 +12,20 @@ from tessera.session import shared_root
 
 DEFAULT_DATABASE = "tessera_jobs"
 
-# Options that keep text exactly as stored: no trimming of leading or trailing spaces on write or read.
-_CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Options that keep text exactly as stored: no trimming, doubled quotes, a null that no text equals, and rows that end
+# with a record separator, so that a value may hold line breaks and files can still be split.
+EXACT_TEXT = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "nullValue": "\u0001",
+    "lineSep": "\u001e",
+}
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
     """Create ``database`` (located in the shared folder) when missing; returns its name."""
-    location = f"{shared_root(spark)}/warehouse/{database}.db"
+    location = f"{shared_root(spark)}/warehouse/{spark.sparkContext.applicationId}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     return database
 
@@ -29,21 +36,31 @@ def recreate_delimited_table(
     """Drop ``table`` if it exists and create it empty as a ``sep``-delimited text table; returns its full name."""
     name = f"`{ensure_database(spark, database)}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    options = ", ".join(f"'{k}' '{v}'" for k, v in {"sep": sep, **_CSV_EXACT}.items())
+    options = ", ".join(f"'{k}' '{v}'" for k, v in {"sep": sep, **EXACT_TEXT}.items())
     spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING csv OPTIONS ({options})")
     return name
 
 
+def recreate_table(
+    spark: SparkSession, table: str, ddl_columns: str, fmt: str = "parquet", database: str = DEFAULT_DATABASE
+) -> str:
+    """Drop ``table`` if it exists and create it empty in format ``fmt``; returns its full name."""
+    name = f"`{ensure_database(spark, database)}`.`{table}`"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING {fmt}")
+    return name
+
+
 def load_delimited_file(spark: SparkSession, path: str, table: str, sep: str = ",") -> None:
     """Append the rows of the delimited file(s) at ``path`` to ``table``, typed by the table's schema."""
     schema = spark.table(table).schema
-    rows = spark.read.schema(schema).options(sep=sep, **_CSV_EXACT).csv(path)
+    rows = spark.read.schema(schema).options(sep=sep, **EXACT_TEXT).csv(path)
     rows.write.insertInto(table)
 
 
 def write_delimited_file(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as a ``sep``-delimited file set without a header, text kept exactly."""
-    df.write.mode("errorifexists").options(sep=sep, **_CSV_EXACT).csv(path)
+    df.write.mode("errorifexists").options(sep=sep, **EXACT_TEXT).csv(path)
 
 
 def save_as_table(

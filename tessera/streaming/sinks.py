@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import time
 from collections.abc import Callable, Sequence
 
@@ -10,46 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-log = logging.getLogger(__name__)
-
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Store one micro-batch's output in ``folder/batch_id=N``, replacing what an earlier attempt wrote."""
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
+def show_rows(rows: DataFrame, count: int, batch_id: int, show: Callable[[str], None] = print) -> None:
+    """Pass the first ``count`` rows of a batch to ``show``, one line each; by default they are printed."""
+    for row in rows.limit(count).collect():
+        show(f"batch {batch_id}: {row}")
+
+
 def batch_writer(
     folder: str,
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
     preview_rows: int = 0,
+    show: Callable[[str], None] = print,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: optional per-batch ``transform``, a short preview in the log, then store."""
+    """A ``foreachBatch`` function: optional per-batch ``transform``, a short preview, then store.
+
+    ``folder`` belongs to one checkpoint: batch numbers start again with a new one. With a preview the batch is
+    kept while it is written, so it is computed once.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
         if preview_rows:
-            for row in out.limit(preview_rows).collect():
-                log.info("batch %s: %s", batch_id, row)
+            out = out.persist()
+            show_rows(out, preview_rows, batch_id, show)
         write_batch(out, folder, batch_id)
+        if preview_rows:
+            out.unpersist()
 
     return handle
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 600) -> None:
-    """Process everything available now, then stop; state and offsets are kept in ``checkpoint``.
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, however long it takes, then stop; offsets are kept in ``checkpoint``.
 
-    A later call with the same checkpoint resumes after the last committed batch.
+    A later call with the same checkpoint resumes after the last committed batch. A failure of the query is raised.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"stream did not finish within {timeout_s} s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
 
 
 def start_every(writer: DataStreamWriter, checkpoint: str, every: str = "5 seconds") -> StreamingQuery:
@@ -58,14 +64,13 @@ def start_every(writer: DataStreamWriter, checkpoint: str, every: str = "5 secon
     return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
 
 
-def stop_when_idle(query: StreamingQuery, timeout_s: float = 60, poll_s: float = 0.2) -> None:
+def stop_when_idle(query: StreamingQuery, poll_s: float = 0.2) -> None:
     """Stop ``query`` in an orderly way: wait until no trigger is running, then stop it.
 
     A batch that was in progress is finished and committed first, so a restart from the checkpoint neither
     repeats nor loses input.
     """
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+    while query.isActive and query.status.get("isTriggerActive"):
         time.sleep(poll_s)
     query.stop()
 
@@ -84,10 +89,3 @@ def read_latest_per_key(spark: SparkSession, folder: str, schema: str, keys: Seq
     )
     order = [c for c in rows.columns if c != "batch_id"]
     return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in order])
-
-
-def read_last_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """For complete-mode output: the full result table stored by the last batch."""
-    rows = read_batches(spark, folder, schema)
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id")

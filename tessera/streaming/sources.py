@@ -8,6 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A file source skips files much older than the newest it has seen; no arrival may be lost to that.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+
 
 def text_file_lines(
     spark: SparkSession,
@@ -18,9 +21,9 @@ def text_file_lines(
     """(value, arrived_at, file_path): lines of text files as they appear in ``folder``.
 
     ``arrived_at`` is the file's modification time, so all lines of a file arrive together. Files are taken
-    in modification-time order. ``options`` go to the file source (for example ``maxFileAge``).
+    in modification-time order, late and old ones included. ``options`` go to the file source.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n").options(**(options or {}))
+    reader = spark.readStream.format("text").option("lineSep", "\n").options(**KEEP_OLD_FILES | (options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(folder)
@@ -49,7 +52,7 @@ def row_files(
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rows of data files (``fmt``, with the given schema) as they appear in ``folder``."""
-    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
+    reader = spark.readStream.format(fmt).schema(schema).options(**KEEP_OLD_FILES | (options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

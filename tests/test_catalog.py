@@ -1,4 +1,5 @@
 from tessera.session import new_folder, unique_name
+from tessera.plans import formats
 from tessera.sources import catalog
 
 # Made-up rows with spaces that must survive the delimited round trip.
@@ -33,3 +34,16 @@ def test_truncate_and_inserts(spark):
     saved = catalog.save_as_table(df, unique_name("saved"), fmt="json")
     catalog.save_as_table(df, saved.split(".")[-1].strip("`"), fmt="json")
     assert spark.table(saved).count() == 2
+
+
+def test_delimited_text_survives_exactly(spark):
+    # Made-up values that delimiters, quotes, line ends and nulls could damage.
+    values = ["", " ", None, 'a"b', 'a\\"b', "a\nb", "a\r\nb", "\n", ",", "\\", '"', "NULL", "\\N", " x "]
+    df = spark.createDataFrame([(v, v, i) for i, v in enumerate(values)], "product string, category string, revenue long")
+    path = new_folder(spark, "exact")
+    catalog.write_delimited_file(df, path)
+    name = catalog.recreate_delimited_table(spark, unique_name("exact"), "product STRING, category STRING, revenue BIGINT")
+    catalog.load_delimited_file(spark, path, name)
+    assert sorted(map(tuple, spark.table(name).collect()), key=lambda r: r[2]) == [(v, v, i) for i, v in enumerate(values)]
+    for row in formats.format_round_trip(df, new_folder(spark, "exact-formats")).collect():
+        assert (row.product, row.category) == (values[row.revenue], values[row.revenue]), row.format

@@ -113,9 +113,35 @@ def test_partition_export_to_file_uri(spark):
     assert sorted(map(tuple, back.collect())) == [(1, "1 1001 a"), (2, "2 1002 b")]
 
 
-def test_per_partition_lookup_falls_back_to_a_join_for_large_catalogs(spark, tables, monkeypatch):
-    c = read_table(spark, tables, "ad_click_lines")
-    cat = read_table(spark, tables, "ad_catalog")
-    monkeypatch.setattr(clicks, "MAX_MAP_ROWS", 10)
-    a = Counter(tuple(r) for r in clicks.with_advertiser_per_partition(c, cat).collect())
-    assert a == Counter(tuple(r) for r in clicks.with_advertiser(c, cat).collect())
+def test_per_partition_lookup_keeps_large_ids_next_to_nulls(spark):
+    big = 9007199254740993  # not a double
+    c = spark.createDataFrame([(1, f"5 {big} amy"), (2, "5 x bob"), (3, "5")], "click_id long, line string").coalesce(1)
+    cat = spark.createDataFrame([(big, "acme"), (big - 1, "other"), (None, "none")], "ad_id long, advertiser string")
+    got = {r.click_id: (r.ad_id, r.advertiser) for r in clicks.with_advertiser_per_partition(c, cat).collect()}
+    assert got == {1: (big, "acme"), 2: (None, None), 3: (None, None)}
+
+
+def test_samples_do_not_depend_on_file_splits(spark, tables):
+    path = f"{tables}/ad_click_lines.parquet"
+    small, drawn = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    try:
+        for size in ("128m", "20k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = spark.read.parquet(path)
+            part = Counter(map(tuple, clicks.sample_fraction(rows, 0.2, 3).collect()))
+            drawn.append((part, clicks.sample_n(rows, 7, 3).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small)
+    assert drawn[0] == drawn[1]
+
+
+def test_clicks_are_rewritten_as_equal_files(spark, tables):
+    rows = clicks.run_click_files_compaction(spark, tables, 5).collect()
+    total = read_table(spark, tables, "ad_click_lines").count()
+    assert sorted(r.file_no for r in rows) == list(range(5)) and sum(r.n_rows for r in rows) == total
+    assert all(abs(r.n_rows - total / 5) <= max(20, total / 100) for r in rows)
+
+
+def test_number_pieces_are_digits_only(spark):
+    lines = spark.createDataFrame([("17\n 5 a",), ("18\r 5 a",), ("+19 5 a",)], "line string")
+    assert sorted(r[0] for r in clicks.delay_histogram(lines.selectExpr("line", "timestamp_millis(19) arrived_at")).collect()) == [0]

@@ -73,8 +73,16 @@ def test_levels_and_late_rows(spark):
     assert [(r.log_id, r.delay_ms) for r in late] == [(2, 120_000)]
 
 
-def test_distinct_rows_by_key_equals_whole_row_distinct(spark, odd_tables):
-    lines = read_table(spark, odd_tables, "app_log_lines")
-    whole = Counter(map(tuple, logs.distinct_rows(lines).collect()))
-    keyed = Counter(map(tuple, logs.distinct_rows(lines, "log_id").collect()))
-    assert whole == keyed and max(whole.values()) == 1
+def test_distinct_log_lines_are_hashed_not_sorted(spark, odd_tables):
+    lines = read_table(spark, odd_tables, "app_log_lines").select("log_id", "received_at", "host", "file_name", "line")
+    got = logs.run_distinct_log_lines(spark, odd_tables)
+    assert Counter(map(tuple, got.collect())) == Counter(set(map(tuple, lines.collect())))
+    assert "Sort" not in plan_text(got)
+
+
+def test_error_lines_per_file_and_hour(spark):
+    # Made-up log lines.
+    rows = [("a", "2025-06-02 10:59:59.999 ERROR [t] x - y"), ("a", "2025-06-02 10:00:00.000 ERROR"), ("a", "2025-06-02 10:00:00.000 ERRORS x"),
+            ("a", "2025-13-02 10:00:00.000 ERROR x"), ("b", "\tat ERROR"), ("b", "2025-06-02 11:00:00.000 INFO ERROR")]
+    got = logs.errors_per_file_and_hour(spark.createDataFrame(rows, "file_name string, line string")).collect()
+    assert [(r.file_name, str(r.hour), r.cnt) for r in got] == [("a", "2025-06-02 10:00:00", 2)]

@@ -54,7 +54,7 @@ def test_scaled(spark):
 def test_load_and_rank_keeps_categories_exact(spark):
     path = new_folder(spark, "revenue")
     write_delimited_file(_df(spark), path)
-    table = revenue.fresh_table_name()
+    table = "product_revenue"
     first = revenue.load_and_rank(spark, path, table, 2)
     got = Counter((r.category, r.revenue) for r in first.collect())
     assert got == Counter({("phones", 500): 2, ("PHONES", 100): 1, ("phones ", 200): 1, (None, 50): 1,

@@ -207,3 +207,20 @@ def test_socket_source_plan_is_built_without_connecting(spark):
     assert lines.isStreaming and lines.columns == ["value", "arrived_at"]
     counts = jobs.interval_word_counts(lines)
     assert counts.isStreaming and counts.columns == ["batch_start", "word", "cnt"]
+
+
+def test_late_and_old_files_count_after_a_restart(spark):
+    src, sink, ckpt = _folders(spark, "late")
+    _drop_file(src, "now", ["a"], 0)
+    jobs.sliding_word_counts_stream(text_file_lines(spark, src), sink, ckpt)
+    _drop_file(src, "hour", ["b"], -3600)
+    _drop_file(src, "week", ["c"], -8 * 86400)
+    got = jobs.sliding_word_counts_stream(text_file_lines(spark, src), sink, ckpt).collect()
+    assert Counter(r.word for r in got) == {"a": 6, "b": 6, "c": 6} and {r.cnt for r in got} == {1}
+
+
+def test_preview_rows_are_shown(spark, capsys):
+    _, stream, sink, ckpt = _click_stream(spark, "shown")
+    blocked = spark.createDataFrame(BLACKLIST, "user_name string, enabled boolean")
+    jobs.blacklist_filter_stream(stream, blocked, sink, ckpt)
+    assert "1000 1001 amy" in capsys.readouterr().out

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import formats, users
+from tessera.plans import formats, students, users
 from tessera.session import new_folder, read_table, unique_name
 
 # Embedded in-memory Derby ships with Spark; it is visible only inside this test process.
@@ -125,3 +125,11 @@ def test_gbk_table_against_python(spark, tables):
         want[r.line_id] = re.sub("�+", "�", raw.decode("gbk", errors="replace"))
     got = {r.line_id: re.sub("�+", "�", r.text) for r in formats.decoded_lines(lines).collect()}
     assert got == want
+
+
+def test_login_metric_and_fold_keep_large_numbers(spark):
+    counts = spark.createDataFrame([(2147483647,), (None,)], "login_count int")
+    assert [tuple(r) for r in users.metric_over_passes(counts, 2).collect()] == [(1, 2147483648), (2, 4294967296)]
+    big = 9007199254740993  # not a double
+    scores = spark.createDataFrame([("a", big), ("a", None), (None, 1)], "name string, score long").coalesce(1)
+    assert set(map(tuple, students.folded_scores(scores).collect())) == {("a", 1, big), (None, 1, 1)}
