@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.session import read_table, shared_root
 
 FEATURES = 256
-WIDTH = 3.0  # of the kernel, in standard deviations of the statistics
+WIDTH = 6.0  # of the kernel, about the distance between two documents in standardised statistics
 RIDGE = 1.0
 MAX_TRAINING_ROWS = 20_000
 TRAINING_TASKS = 8
