@@ -10,7 +10,6 @@ Characters that no piece covers are spelled in UTF-8 bytes. Decoding gives back
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from functools import cache
@@ -28,82 +27,89 @@ from tessera.session import read_table
 SPACE = "▁"  # stands for a space in the pieces
 MODEL = "piece_bpe_32k.model"
 WORD = re.compile(" ( *[^ ]+| *)")
-REMEMBERED = 400_000  # words per task
+REMEMBERED = 700_000  # words per task
+NO_SPACE = "\0"  # before remembered words that follow a line end instead of a space
 UNCOVERED = 10.0  # below the lowest score, per byte
 
 
 class PieceCodec(dict):
     """Encoder and decoder for a vocabulary of (piece, score) in id order and the ids of the 256 byte pieces.
 
-    The mapping itself holds the pieces of words met before, without the space in front of them.
+    The mapping itself holds the pieces of words met before, without the space in front of them. If no piece has a
+    line end behind another character, a line end starts a word too.
     """
 
     def __init__(self, vocabulary: list[tuple[str, float] | None], byte_ids: list[int]):
         super().__init__()
         self.vocabulary, self.byte_ids = vocabulary, byte_ids
         self._automaton = ahocorasick.Automaton()
+        self._singles: dict[str, tuple[float, tuple[int, ...]]] = {}
+        self._lines_apart = not any("\n" in e[0][1:] for e in vocabulary if e)
         self._texts: dict[int, bytes] = {i: bytes([b]) for b, i in enumerate(byte_ids)}
         for number, entry in enumerate(vocabulary):
             if entry and entry[0]:
                 piece = entry[0].replace(SPACE, " ")
                 if " " in piece.lstrip(" "):
                     raise ValueError(f"piece {number} has a space behind another character")
-                self._automaton.add_word(piece, (len(piece), entry[1], number))
+                if len(piece) > 1:
+                    self._automaton.add_word(piece, (len(piece), entry[1], (number,)))
+                else:
+                    self._singles[piece] = entry[1], (number,)
                 self._texts[number] = piece.encode()
         self._automaton.make_automaton()
-        self._covered = {e[0].replace(SPACE, " ") for e in vocabulary if e and len(e[0]) == 1}
         self._lowest = min((e[1] for e in vocabulary if e), default=0.0) - UNCOVERED
 
     def __reduce__(self):
         return PieceCodec, (self.vocabulary, self.byte_ids)
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = self.best_pieces(" " + word)
+        self[word] = found = tuple(self.best_pieces(word[1:] if word[:1] == NO_SPACE else " " + word))
+        return found
+
+    def _single(self, character: str) -> tuple[float, tuple[int, ...]]:
+        """Score and ids of one character: its own piece or else its bytes."""
+        found = self._singles.get(character)
+        if found is None:
+            data = character.encode("utf-8", "surrogatepass")
+            found = self._singles[character] = self._lowest * len(data), tuple(self.byte_ids[b] for b in data)
         return found
 
     def best_pieces(self, word: str) -> list[int]:
-        """The ids of the best pieces. Characters without a piece of their own may also be spelled in bytes."""
-        size = len(word) + 1
-        best = [0.0] + [-math.inf] * (size - 1)
-        last: list[tuple | None] = [None] * size  # the piece that ends here; None: a character in bytes
-        bare = () if self._covered.issuperset(word) else [i for i, c in enumerate(word) if c not in self._covered]
-        spelled = {i + 1: self._lowest * len(word[i].encode("utf-8", "surrogatepass")) for i in bare}
+        """The ids of the best pieces. Only characters without a piece of their own may be spelled in bytes."""
+        try:
+            singles = list(map(self._singles.__getitem__, word))
+        except KeyError:  # a new character without a piece
+            singles = list(map(self._single, word))
+        best = [0.0] * (len(word) + 1)  # score up to each character; the last entry also stands before the first
+        last: list[tuple | None] = [None] * len(word)  # the longer piece that ends here, if one is best
         filled = 0
         for at, piece in self._automaton.iter(word):
-            at += 1
-            if bare:
-                self._spell(best, spelled, filled, at)
-                filled = at
+            while filled <= at:
+                best[filled] = best[filled - 1] + singles[filled][0]
+                filled += 1
             total = best[at - piece[0]] + piece[1]
             if total > best[at]:
                 best[at], last[at] = total, piece
-        ids: list[int] = []
-        end = size - 1
-        while end:
-            piece = last[end]
-            if piece is None:
-                ids += [self.byte_ids[b] for b in reversed(word[end - 1].encode("utf-8", "surrogatepass"))]
-                end -= 1
-            else:
-                ids.append(piece[2])
-                end -= piece[0]
-        return ids[::-1]
-
-    @staticmethod
-    def _spell(best: list[float], spelled: dict[int, float], filled: int, end: int) -> None:
-        """Scores of the positions up to ``end`` that are reached by spelling a character."""
-        for at in range(filled + 1, end + 1):
-            if at in spelled:
-                best[at] = best[at - 1] + spelled[at]
+        parts = []
+        at = len(word) - 1
+        while at >= 0:
+            piece = last[at]
+            parts.append(singles[at][1] if piece is None else piece[2])
+            at -= 1 if piece is None else piece[0]
+        return list(chain.from_iterable(reversed(parts)))
 
     def encode(self, text: str | None) -> list[int]:
         """The piece ids of a text; a null or empty text has none. A space is put before the first word."""
         if not text:
             return []
-        words = WORD.findall(" " + text) if text[0] == " " or text[-1] == " " or "  " in text else text.split(" ")
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+        if text[0] in " \n" or text[-1] == " " or "  " in text or " \n" in text or NO_SPACE in text:
+            words = WORD.findall(" " + text)
+            return list(chain.from_iterable(self.best_pieces(" " + w) if w[:1] == NO_SPACE else self[w] for w in words))
+        if self._lines_apart:
+            text = text.replace("\n", f" {NO_SPACE}\n")
+        return list(chain.from_iterable(map(self.__getitem__, text.split(" "))))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` turned into ``ids``."""
