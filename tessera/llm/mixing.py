@@ -178,12 +178,14 @@ def _copies(rows: DataFrame, ratios: DataFrame) -> DataFrame:
 
 
 def take_copies(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` with each row repeated as often as ``mix`` (key, copies) says; columns unchanged."""
-    copies = mix.where(F.col("copies") > F.lit(0)).select(F.col(key).alias("_mixed"), F.col("copies").alias("_copies"))
+    """``docs`` with each row repeated as often as ``mix`` (key, copies) says; columns unchanged.
+
+    Rows that share a key are each taken as often as the most taken of them. Rows without a key are taken once.
+    """
+    copies = mix.groupBy(F.col(key).alias("_mixed")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
     joined = docs.join(copies, F.col(key) == F.col("_mixed"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *[joined[c] for c in docs.columns]
-    )
+    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return repeated.select(*[joined[c] for c in docs.columns]).unionByName(docs.where(F.col(key).isNull()))
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
