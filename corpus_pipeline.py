@@ -21,9 +21,13 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs).where("doc_id = component_id")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, once if its row is repeated.
+
+    Documents without an id stay.
+    """
+    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
+    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where("doc_id IS NULL"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or drop documents so that every source has its share of the mix."""
+    """Repeat or drop documents so that every source has its share of the mix; those without an id stay as they are."""
     return mixing.take_copies(docs, mixing.mix_sources(docs))
 
 
