@@ -34,12 +34,12 @@ from tessera.plans.words import java_space_split
 from tessera.session import new_folder, read_table
 
 
-_FIELDS_SQL = """(SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+FIELDS_SQL = """(SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
    ELSE string_split(rtrim(line, ' '), ' ') END AS p FROM ad_click_lines)"""
 
 # Reference SQL (DuckDB, views ad_click_lines and click_blacklist): clicks of users not enabled on the list.
 CLICK_BLACKLIST_FILTER_SQL = f"""
-SELECT click_id, line FROM {_FIELDS_SQL} c
+SELECT click_id, line FROM {FIELDS_SQL} c
 WHERE p[3] IS NULL OR NOT EXISTS (SELECT 1 FROM click_blacklist b WHERE b.enabled AND b.user_name = c.p[3])
 """
 
@@ -47,38 +47,38 @@ WHERE p[3] IS NULL OR NOT EXISTS (SELECT 1 FROM click_blacklist b WHERE b.enable
 CLICK_ADVERTISER_LOOKUP_SQL = f"""
 SELECT c.click_id, c.ad_id, a.advertiser FROM
   (SELECT click_id, CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS ad_id
-   FROM {_FIELDS_SQL}) c
+   FROM {FIELDS_SQL}) c
 LEFT JOIN ad_catalog a ON a.ad_id = c.ad_id
 """
 
 # Reference SQL: clicks per user.
 CLICKS_PER_USER_SQL = f"""
-SELECT p[3] AS user_name, count(*)::BIGINT AS cnt FROM {_FIELDS_SQL} WHERE p[3] IS NOT NULL GROUP BY 1
+SELECT p[3] AS user_name, count(*)::BIGINT AS cnt FROM {FIELDS_SQL} WHERE p[3] IS NOT NULL GROUP BY 1
 """
 
 # Reference SQL: distinct (user, ad) pairs.
-DISTINCT_USER_AD_PAIRS_SQL = f"SELECT DISTINCT p[3] AS user_name, p[2] AS ad FROM {_FIELDS_SQL} WHERE p[3] IS NOT NULL"
+DISTINCT_USER_AD_PAIRS_SQL = f"SELECT DISTINCT p[3] AS user_name, p[2] AS ad FROM {FIELDS_SQL} WHERE p[3] IS NOT NULL"
 
 # Reference SQL: listed users who clicked.
 BLACKLISTED_CLICKERS_SQL = f"""
-SELECT p[3] AS user_name FROM {_FIELDS_SQL} WHERE p[3] IS NOT NULL
+SELECT p[3] AS user_name FROM {FIELDS_SQL} WHERE p[3] IS NOT NULL
 INTERSECT SELECT user_name FROM click_blacklist
 """
 
 # Reference SQL: click users and listed users stacked.
 UNION_ALL_NAMES_SQL = f"""
-SELECT p[3] AS name, 'click' AS source FROM {_FIELDS_SQL} WHERE p[3] IS NOT NULL
+SELECT p[3] AS name, 'click' AS source FROM {FIELDS_SQL} WHERE p[3] IS NOT NULL
 UNION ALL SELECT user_name, 'blacklist' FROM click_blacklist
 """
 
 # Reference SQL: clicks of users that are on the blacklist with any flag.
 CLICKS_OF_LISTED_USERS_SQL = f"""
-SELECT click_id, line FROM {_FIELDS_SQL} c WHERE EXISTS (SELECT 1 FROM click_blacklist b WHERE b.user_name = c.p[3])
+SELECT click_id, line FROM {FIELDS_SQL} c WHERE EXISTS (SELECT 1 FROM click_blacklist b WHERE b.user_name = c.p[3])
 """
 
 # Reference SQL: clicks per catalog category, clicks on unknown ads left out.
 CLICKS_PER_AD_CATEGORY_SQL = f"""
-SELECT a.category, count(*)::BIGINT AS cnt FROM {_FIELDS_SQL} c
+SELECT a.category, count(*)::BIGINT AS cnt FROM {FIELDS_SQL} c
 JOIN ad_catalog a ON a.ad_id = CASE WHEN regexp_full_match(c.p[2], '[+-]?[0-9]+') THEN TRY_CAST(c.p[2] AS BIGINT) END
 GROUP BY a.category
 """
@@ -87,7 +87,7 @@ GROUP BY a.category
 CLICK_DELAY_HISTOGRAM_SQL = f"""
 SELECT floor((epoch_us(arrived_at) // 1000 - t) / 60000.0)::BIGINT AS delay_minute, count(*)::BIGINT AS cnt
 FROM (SELECT arrived_at, CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS t
-      FROM {_FIELDS_SQL}) WHERE t IS NOT NULL GROUP BY 1
+      FROM {FIELDS_SQL}) WHERE t IS NOT NULL GROUP BY 1
 """
 
 # Reference SQL: the ten ads with the most unblocked clicks (ties by ad id).
@@ -95,14 +95,14 @@ TOP_ADS_BY_VALID_CLICKS_SQL = f"""
 SELECT rank, ad_id, cnt FROM (
   SELECT (row_number() OVER (ORDER BY count(*) DESC, ad_id))::INTEGER AS rank, ad_id, count(*)::BIGINT AS cnt
   FROM (SELECT CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS ad_id
-        FROM {_FIELDS_SQL} c
+        FROM {FIELDS_SQL} c
         WHERE p[3] IS NULL OR NOT EXISTS (SELECT 1 FROM click_blacklist b WHERE b.enabled AND b.user_name = c.p[3]))
   WHERE ad_id IS NOT NULL GROUP BY ad_id) WHERE rank <= 10
 """
 
 # Reference SQL: distinct unblocked users per ad piece.
 DISTINCT_USERS_PER_AD_SQL = f"""
-SELECT p[2] AS ad, count(DISTINCT p[3])::BIGINT AS users FROM {_FIELDS_SQL} c
+SELECT p[2] AS ad, count(DISTINCT p[3])::BIGINT AS users FROM {FIELDS_SQL} c
 WHERE p[3] IS NOT NULL AND p[2] IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM click_blacklist b WHERE b.enabled AND b.user_name = c.p[3])
 GROUP BY 1
@@ -117,7 +117,7 @@ SELECT click_id,
   CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS click_ms,
   CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS ad_id,
   p[3] AS user_name
-FROM {_FIELDS_SQL}
+FROM {FIELDS_SQL}
 """
 
 # Reference SQL: the catalog as it is.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import space_tokens
-from tessera.operators.ranking import top_k, with_position
+from tessera.operators.ranking import group_top_k, top_k, with_position
 from tessera.operators.udfs import explode_with
 from tessera.session import new_folder, read_table
 from tessera.sources.catalog import save_as_table
@@ -71,6 +71,17 @@ WITH w AS (
 SELECT hour, word, count(*)::BIGINT AS cnt FROM w GROUP BY hour, word
 """
 
+# Reference SQL: per file the five words with the highest n * ln(F / d), ties by word.
+FILE_KEYWORDS_SQL = f"""
+WITH n AS (SELECT * FROM ({WORD_COUNT_BY_FILE_SQL}) WHERE word <> ''),
+     d AS (SELECT word, count(*) AS files FROM n GROUP BY word),
+     s AS (SELECT file_name, word, cnt * ln((SELECT count(DISTINCT file_name) FROM word_lines) / files) AS score
+           FROM n JOIN d USING (word))
+SELECT file_name, rank, word, score FROM (
+  SELECT *, (row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word))::INTEGER AS rank FROM s)
+WHERE rank <= 5
+"""
+
 
 def tokens(lines: DataFrame, column: str = "value") -> DataFrame:
     """One row (``word``) per token of every line."""
@@ -88,6 +99,20 @@ def word_counts_by(lines: DataFrame, key: str, column: str = "value") -> DataFra
     return words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def file_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
+    """(file_name, rank, word, score): the ``k`` words that set each file apart from the others, ties by word.
+
+    The score is n * ln(F / d) for a word that is n times in the file and in d of all F files. Empty words are left out.
+    """
+    files = lines.select("file_name").distinct().count()
+    counts = word_counts_by(lines, "file_name").where(F.col("word") != F.lit(""))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    score = F.col("cnt") * F.log(F.lit(files) / F.col("_files"))
+    scored = counts.join(spread, "word").select("file_name", "word", score.alias("score"))
+    best = group_top_k(scored, ["file_name"], [F.col("score").desc(), F.col("word").asc()], k)
+    return best.select("file_name", F.col("rank").cast("int").alias("rank"), "word", "score")
+
+
 def count_words_in_folder(spark: SparkSession, text_dir: str, table: str) -> DataFrame:
     """Count the words of all text files under ``text_dir`` and save the counts as the catalog table ``table``
     (replacing an older one). Returns the saved table."""
@@ -162,3 +187,8 @@ def run_word_count_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "word_lines")
     hourly = lines.withColumn("hour", F.window("arrived_at", "1 hour").start)
     return word_counts_by(hourly, "hour")
+
+
+def run_file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five words that best characterise each file of ``word_lines``."""
+    return file_keywords(read_table(spark, tables_dir, "word_lines"))

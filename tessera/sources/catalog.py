@@ -6,6 +6,8 @@ to every executor and managed tables can be truncated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import shared_root
@@ -64,11 +66,16 @@ def write_delimited_file(df: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def save_as_table(
-    df: DataFrame, table: str, fmt: str = "parquet", database: str = DEFAULT_DATABASE, mode: str = "overwrite"
+    df: DataFrame,
+    table: str,
+    fmt: str = "parquet",
+    database: str = DEFAULT_DATABASE,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
 ) -> str:
     """Save ``df`` as a managed catalog table in format ``fmt`` (replacing it by default); returns its name."""
     name = f"`{ensure_database(df.sparkSession, database)}`.`{table}`"
-    df.write.format(fmt).mode(mode).saveAsTable(name)
+    df.write.format(fmt).mode(mode).partitionBy(*partition_by).saveAsTable(name)
     return name
 
 

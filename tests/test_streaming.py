@@ -224,3 +224,18 @@ def test_preview_rows_are_shown(spark, capsys):
     blocked = spark.createDataFrame(BLACKLIST, "user_name string, enabled boolean")
     jobs.blacklist_filter_stream(stream, blocked, sink, ckpt)
     assert "1000 1001 amy" in capsys.readouterr().out
+
+
+def test_bill_counts_a_resent_click_once_after_a_restart(spark):
+    # Made-up clicks, prices and blacklist.
+    src, sink, ckpt = _folders(spark, "bill")
+    schema = "click_id long, arrived_at timestamp, line string"
+    blocked = spark.createDataFrame([("bad", True), ("off", False)], "user_name string, enabled boolean")
+    ads = spark.createDataFrame([(7, "acme", 5), (8, "acme", None), (9, "zeta", 2)], "ad_id long, advertiser string, bid_cents int")
+    first = [(1, "1 7 ann"), (2, "1 7 bad"), (3, "1 8 off"), (4, "1 99 ann")]
+    second = [(1, "1 7 ann"), (5, "1 9"), (6, "1 7 ann"), (6, "1 7 ann")]
+    for clicks_now in (first, second):
+        arrived = [(i, datetime(2025, 6, 2, 12), line) for i, line in clicks_now]
+        spark.createDataFrame(arrived, schema).write.mode("append").parquet(src)
+        bill = jobs.ad_billing_stream(row_files(spark, src, schema), blocked, ads, sink, ckpt)
+    assert sorted((r.advertiser, r.clicks, r.spend_cents) for r in bill.collect()) == [("acme", 3, 10), ("zeta", 1, 2)]
