@@ -101,15 +101,19 @@ def trie_join(prints: np.ndarray, depth: int, seeds: list[tuple], max_bits: int)
 
 
 def _connect(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """``root``, which names a smaller or equal member of each item's group, after linking i and j."""
+    """``root``, which names the smallest member of each item's group, after linking i and j.
+
+    Only items that lead a group are pointed at another one, so that no earlier link is lost.
+    """
     while True:
-        before = root.copy()
-        least = np.minimum(root[i], root[j])
-        for end in (root[i], root[j], i, j):
-            np.minimum.at(root, end, least)
-        root = root[root]
-        if (root == before).all():
+        a, b = root[i], root[j]
+        apart = a != b
+        if not apart.any():
             return root
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
 
 
 def _joiner(prefix: int, max_bits: int):

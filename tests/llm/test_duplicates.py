@@ -90,6 +90,27 @@ def test_near_copies_match_brute_force(spark):
     assert [got.get(i, i) for i in range(len(prints))] == label
 
 
+def test_links_found_at_different_depths_form_one_group(spark):
+    base = {10, 11, 12, 13}
+    bits = [base, base | {20}, base | {21}, {12, 13, 20}, {12, 13, 20, 50}, {10, 11, 21}, {10, 11, 21, 50}]
+    prints = [(sum(1 << (63 - b) for b in p), i) for i, p in enumerate(bits)]
+    links = simhash.link_fingerprints(spark.createDataFrame(prints, "fingerprint long, head long"), 2)
+    assert {r.node: r.component for r in connected_components(links).collect()} == dict.fromkeys(range(7), 0)
+
+
+def test_linking_keeps_earlier_links():
+    draw = np.random.default_rng(6)
+    for _ in range(200):
+        root, label = np.arange(40), list(range(40))
+        for _ in range(4):
+            i, j = draw.integers(0, 40, (2, 8))
+            root = simhash._connect(root, i, j)
+            for a, b in zip(i, j):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+        assert root.tolist() == label
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = {r.doc_id: r for r in simhash.near_duplicates(_docs(spark, _texts(2))).collect()}
     assert len(got) == 65 and got[62 * 3].component_id == got[63 * 3].component_id == 62 * 3
