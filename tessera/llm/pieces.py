@@ -1,7 +1,9 @@
 """SentencePiece encoding and decoding with a vocabulary that exists already.
 
-A text is cut into the sequence of pieces with the highest total score. An Aho-Corasick automaton reports every
-piece that ends at each position, and the best score up to that position is relaxed with each of them in one pass.
+An Aho-Corasick automaton reports every piece that ends at each position, and one pass finds the last piece of the
+text up to there. With a unigram vocabulary it is the one with the highest total score. With a BPE vocabulary it is the
+one that merging leaves beside the last piece of what stands before it; there is only one.
+
 No piece has a space behind another character, so a best sequence never crosses the start of a word and words can
 be encoded one by one; a task remembers the frequent ones.
 
@@ -10,6 +12,7 @@ Characters that no piece covers are spelled in UTF-8 bytes. Decoding gives back
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from functools import cache
@@ -21,6 +24,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from tessera.session import read_table
 
@@ -28,20 +32,78 @@ SPACE = "▁"  # stands for a space in the pieces
 MODEL = "piece_bpe_32k.model"
 WORD = re.compile(" ( *[^ ]+| *)")
 REMEMBERED = 700_000  # words per task
+REMEMBERED_PAIRS = 1 << 19  # pairs of pieces per task
 NO_SPACE = "\0"  # before remembered words that follow a line end instead of a space
 UNCOVERED = 10.0  # below the lowest score, per byte
 
 
+def stay_apart(merges: dict[str, tuple[float, str, str]], left: str, right: str) -> bool:
+    """Whether merging the characters of ``left`` and ``right``, two pieces, leaves them side by side.
+
+    Their merges are undone, the last one first, to see if one across the border would have come before it. Higher
+    scores come first, and of equal ones the left one.
+    """
+    limit, level = -math.inf, False
+    a, b = merges.get(left), merges.get(right)
+    while True:
+        across = merges.get(left + right)
+        if across and (across[0] > limit or (level and across[0] == limit)):
+            return False
+        if b and (not a or b[0] <= a[0]):
+            limit, level, right = b[0], True, b[1]
+            b = merges.get(right)
+        elif a:
+            limit, level, left = a[0], False, a[2]
+            a = merges.get(left)
+        else:
+            return True
+
+
+def merges_of(vocabulary: list[tuple[str, float] | None]) -> dict[str, tuple[float, str, str]]:
+    """(score, left, right) for every piece of a BPE vocabulary: the two pieces that it is merged from.
+
+    Pieces that no merge leads to are left out, as they are never used.
+    """
+    merges: dict[str, tuple[float, str, str]] = {}
+    for piece, score in sorted(filter(None, vocabulary), key=lambda e: (-e[1], len(e[0]))):
+        piece = piece.replace(SPACE, " ")
+        for cut in range(1, len(piece)):
+            left, right = piece[:cut], piece[cut:]
+            known = (cut == 1 or left in merges) and (len(right) == 1 or right in merges)
+            if known and stay_apart(merges, left, right):
+                merges[piece] = score, left, right
+                break
+    return merges
+
+
+class Borders(dict):
+    """Remembers ``stay_apart`` for pairs of pieces."""
+
+    def __init__(self, merges: dict[str, tuple[float, str, str]]):
+        super().__init__()
+        self._merges = merges
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        self[pair] = found = stay_apart(self._merges, *pair)
+        return found
+
+
 class PieceCodec(dict):
     """Encoder and decoder for a vocabulary of (piece, score) in id order and the ids of the 256 byte pieces.
 
+    ``merges`` is that of ``merges_of`` for a BPE vocabulary and None for a unigram vocabulary.
+
     The mapping itself holds the pieces of words met before, without the space in front of them. If no piece has a
     line end behind another character, a line end starts a word too.
     """
 
-    def __init__(self, vocabulary: list[tuple[str, float] | None], byte_ids: list[int]):
+    def __init__(self, vocabulary: list[tuple[str, float] | None], byte_ids: list[int], merges: dict | None = None):
         super().__init__()
-        self.vocabulary, self.byte_ids = vocabulary, byte_ids
+        self.vocabulary, self.byte_ids, self.merges = vocabulary, byte_ids, merges
+        self._borders = Borders(merges or {})
+        self._numbers: dict[str, int] = {}
         self._automaton = ahocorasick.Automaton()
         self._singles: dict[str, tuple[float, tuple[int, ...]]] = {}
         self._lines_apart = not any("\n" in e[0][1:] for e in vocabulary if e)
@@ -51,8 +113,12 @@ class PieceCodec(dict):
                 piece = entry[0].replace(SPACE, " ")
                 if " " in piece.lstrip(" "):
                     raise ValueError(f"piece {number} has a space behind another character")
+                self._numbers[piece] = number
                 if len(piece) > 1:
-                    self._automaton.add_word(piece, (len(piece), entry[1], (number,)))
+                    if merges is None:
+                        self._automaton.add_word(piece, (len(piece), entry[1], (number,)))
+                    elif piece in merges:
+                        self._automaton.add_word(piece, piece)
                 else:
                     self._singles[piece] = entry[1], (number,)
                 self._texts[number] = piece.encode()
@@ -60,7 +126,7 @@ class PieceCodec(dict):
         self._lowest = min((e[1] for e in vocabulary if e), default=0.0) - UNCOVERED
 
     def __reduce__(self):
-        return PieceCodec, (self.vocabulary, self.byte_ids)
+        return PieceCodec, (self.vocabulary, self.byte_ids, self.merges)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
@@ -78,12 +144,14 @@ class PieceCodec(dict):
 
     def best_pieces(self, word: str) -> list[int]:
         """The ids of the best pieces. Only characters without a piece of their own may be spelled in bytes."""
+        if self.merges is not None:
+            return self._merged(word)
         try:
             singles = list(map(self._singles.__getitem__, word))
         except KeyError:  # a new character without a piece
             singles = list(map(self._single, word))
         best = [0.0] * (len(word) + 1)  # score up to each character; the last entry also stands before the first
-        last: list[tuple | None] = [None] * len(word)  # the longer piece that ends here, if one is best
+        last: list[tuple | None] = [None] * len(word)
         filled = 0
         for at, piece in self._automaton.iter(word):
             while filled <= at:
@@ -100,6 +168,28 @@ class PieceCodec(dict):
             at -= 1 if piece is None else piece[0]
         return list(chain.from_iterable(reversed(parts)))
 
+    def _merged(self, word: str) -> list[int]:
+        """The ids of the pieces that merging leaves."""
+        last = list(word)  # the piece that ends at each character when the word is merged up to there
+        borders, numbers, done = self._borders, self._numbers, -1
+        for at, piece in self._automaton.iter(word):
+            if at != done:
+                before = at - len(piece)
+                if before < 0 or borders[last[before], piece]:
+                    last[at], done = piece, at
+        ids: list[int] = []
+        at = len(word)
+        while at:
+            piece = last[at - 1]
+            number = numbers.get(piece)
+            if number is None:
+                ids += reversed(self._single(piece)[1])
+            else:
+                ids.append(number)
+            at -= len(piece)
+        ids.reverse()
+        return ids
+
     def encode(self, text: str | None) -> list[int]:
         """The piece ids of a text; a null or empty text has none. A space is put before the first word."""
         if not text:
@@ -129,7 +219,8 @@ def load_codec(model_path: str | None = None) -> PieceCodec:
         entries.append((piece, model.get_score(number)) if plain else None)
         if model.is_byte(number):
             byte_ids[int(piece[3:5], 16)] = number
-    return PieceCodec(entries, byte_ids)
+    kind = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto()).trainer_spec
+    return PieceCodec(entries, byte_ids, merges_of(entries) if kind.model_type == kind.BPE else None)
 
 
 def encode_column(text: Column, codec: PieceCodec) -> Column:

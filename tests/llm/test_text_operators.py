@@ -1,6 +1,8 @@
+import os
 import random
 
 import numpy as np
+import sentencepiece
 from pyspark.sql import functions as F
 
 from tessera.llm import pieces, private_data, quality_model, quality_rules, urls
@@ -31,6 +33,17 @@ def test_pieces_restore_any_text_and_score_best():
         assert abs(sum(codec.vocabulary[i][1] for i in ids) - best(" " + text)) < 1e-9
 
 
+def test_ids_are_those_of_the_model():
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+    codec = pieces.load_codec()
+    names = [e[0].replace("▁", " ") for e in codec.vocabulary if e]
+    draw = random.Random(8)
+    # Made-up texts of pieces in any order, runs of spaces and characters without a piece.
+    texts = ["the international", *("a" + " " * n + end for n in range(1, 40) for end in ("", "the", "😀"))]
+    texts += ["".join(draw.choices(names, k=5) + draw.choices(" \n\tabeinrst\U0001f600", k=9)) for _ in range(3000)]
+    assert [codec.encode(t) for t in texts] == [model.encode(t) for t in texts]
+
+
 def test_encoded_documents_are_restored(spark):
     # Made-up texts; the third holds the sign that stands for a space in the pieces.
     rows = [*ODD, (6, "Ein  Tag \n im ▁ Mai, 梦 \U0001f600 é "), (7, "the cat")]
