@@ -5,6 +5,8 @@ document id, or an earlier place in the same document), they are removed. The se
 shard. A document is not compared with every shard: each window belongs to the shard that its smallest hash of
 ``ANCHOR`` consecutive words names, so equal windows always meet. Neighbouring windows mostly share that hash and
 travel together as one piece of text. Pieces whose hash occurs once in the corpus cannot repeat and stay at home.
+Where a common phrase gives more than ``COMMON`` pieces the same hash, their windows travel alone, each to the shard
+that the hash of all its words names, so no shard grows with the number of places where a phrase stands.
 
 Words are compared by 32 bits of their hash, 640 bits for a window.
 """
@@ -29,10 +31,20 @@ ANCHOR = 6
 PIECE = 40  # most windows in a piece
 SLICE = 1 << 20  # words cut into pieces at a time
 INDEX = 1 << 19  # words in an index before the next anchor starts a new one
+COMMON = 1 << 14  # most pieces with one anchor that are kept together
 REMEMBERED = 1 << 19  # pieces a task remembers to recognise equal ones
 NO_ID = -(1 << 63)
 
 
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` consecutive values."""
+    runs = np.zeros(len(hashes) - size + 1, np.uint64)
+    for i in range(size):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(runs) + i]
+    runs ^= runs >> np.uint64(31)
+    return runs * np.uint64(0xD6E8FEB86659FD93)
+
+
 def cut_pieces(hashes: np.ndarray, document: np.ndarray, window: int = WINDOW, anchor: int = ANCHOR):
     """(start, windows, anchor hash, periodic) of each piece of a run of word hashes.
 
@@ -42,11 +54,7 @@ def cut_pieces(hashes: np.ndarray, document: np.ndarray, window: int = WINDOW, a
     count = len(hashes) - window + 1
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
-    grams = np.zeros(len(hashes) - anchor + 1, np.uint64)
-    for i in range(anchor):
-        grams = grams * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(grams) + i]
-    grams ^= grams >> np.uint64(31)
-    grams *= np.uint64(0xD6E8FEB86659FD93)
+    grams = run_hashes(hashes, anchor)
     wide, reach = grams, 1  # the smallest of ``reach`` hashes
     while 2 * reach <= window - anchor + 1:
         wide, reach = np.minimum(wide[:-reach], wide[reach:]), 2 * reach
@@ -89,22 +97,39 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["doc", "start", "anchor", "times"])
 
 
+def _single_windows(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, common: np.ndarray):
+    """(start, words, anchor) of pieces after cutting the ``common`` ones into their windows."""
+    times = np.where(common, counts - WINDOW + 1, 1)
+    piece = np.repeat(np.arange(len(starts)), times)
+    starts = starts[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(times) - times, times)
+    alone = common[piece]
+    anchors = anchors[piece]
+    anchors[alone] = run_hashes(hashes, WINDOW)[starts[alone]]
+    return starts, np.where(alone, WINDOW, counts[piece]), anchors
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, hashes, starts) to (anchor, doc, start, size, words) for the pieces at the given starts.
+    """(doc, hashes, starts, common) to (anchor, doc, start, size, words) for the pieces at the given starts.
 
-    ``words`` is null where the task has seen an equal piece with an earlier place: all of it is a repeat.
+    Those whose start is in ``common`` too are cut into windows. ``words`` is null where the task has seen an equal
+    piece with an earlier place: all of it is a repeat, and as it need not meet others, its anchor is its document.
     """
+
+    def places(lists: pa.Array, row: int, offsets: np.ndarray) -> np.ndarray:
+        ends, last = lists.offsets.to_numpy(), row + len(offsets)
+        values = lists.values.to_numpy(zero_copy_only=False)[ends[row] : ends[last]]
+        return np.repeat(offsets, np.diff(ends[row : last + 1])) + values
+
     seen: dict[bytes, tuple] = {}
     for batch in batches:
-        ids, wanted = batch.column(0).to_numpy(), batch.column(2)
-        wanted_offsets, wanted_starts = wanted.offsets.to_numpy(), wanted.values.to_numpy(zero_copy_only=False)
+        ids = batch.column(0).to_numpy()
         for row, hashes, document, offsets in _slices(ids, batch.column(1)):
             starts, counts, anchors, _ = cut_pieces(hashes, document)
-            last = row + len(offsets)
-            chosen = np.repeat(offsets, np.diff(wanted_offsets[row : last + 1]))
-            chosen = chosen + wanted_starts[wanted_offsets[row] : wanted_offsets[last]]
-            some = np.isin(starts, chosen)
+            some = np.isin(starts, places(batch.column(2), row, offsets))
             starts, counts, anchors = starts[some], counts[some] + WINDOW - 1, anchors[some]
+            common = np.isin(starts, places(batch.column(3), row, offsets))
+            if common.any():
+                starts, counts, anchors = _single_windows(hashes, starts, counts, anchors, common)
             place = document[starts]
             docs, inside = ids[row + place], starts - offsets[place]
             raw, texts = hashes.astype(np.uint32).tobytes(), []
@@ -118,7 +143,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     seen[digest] = own
             if len(seen) > REMEMBERED:  # forgetting only sends more pieces to the shards
                 seen.clear()
-            columns = [anchors.view(np.int64), docs, inside.astype(np.int32), counts.astype(np.int32)]
+            anchors = np.where([t is None for t in texts], docs, anchors.view(np.int64))
+            columns = [anchors, docs, inside.astype(np.int32), counts.astype(np.int32)]
             yield pa.RecordBatch.from_arrays(
                 [*map(pa.array, columns), pa.array(texts, pa.binary())], names=["anchor", "doc", "start", "size", "words"]
             )
@@ -181,21 +207,27 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield batch_of(list(repeated_spans(held)))
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """(doc, start, end): spans of words of (doc, text) that repeat earlier text; spans may overlap."""
+def shard_pieces(docs: DataFrame) -> DataFrame:
+    """(anchor, doc, start, size, words): the pieces of (doc, text) that may repeat; equal windows share an anchor."""
     hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes")
     known = F.col("doc") != F.lit(NO_ID)
     anchors = docs.select("doc", hashes).where(known).mapInArrow(_anchors, "doc bigint, start int, anchor bigint, times bigint")
     several = anchors.groupBy("anchor").agg(F.sum("times").alias("_times")).where("_times > 1")
-    starts = anchors.join(several.hint("shuffle_hash"), "anchor", "left_semi")
-    starts = starts.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("start").alias("starts"))
-    pieces = (
+    common = F.when(F.col("_times") > F.lit(COMMON), F.col("start"))
+    starts = anchors.join(several.hint("shuffle_hash"), "anchor").groupBy(F.col("doc").alias("_doc"))
+    starts = starts.agg(F.collect_list("start").alias("starts"), F.collect_list(common).alias("common"))
+    return (
         docs.join(starts, F.col("doc") == F.col("_doc"))
-        .select("doc", hashes, "starts")
+        .select("doc", hashes, "starts", "common")
         .mapInArrow(_pieces, "anchor bigint, doc bigint, start int, size int, words binary")
     )
+
+
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """(doc, start, end): spans of words of (doc, text) that repeat earlier text; spans may overlap."""
     return (
-        pieces.repartition("anchor")
+        shard_pieces(docs)
+        .repartition("anchor")
         .sortWithinPartitions("anchor", "doc", "start")
         .mapInArrow(_search, "doc bigint, start int, end int")
     )

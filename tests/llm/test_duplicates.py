@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import repeats, simhash
@@ -35,7 +36,9 @@ def _docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(4).withColumns({c: F.lit("x") for c in ("fingerprint", "spans", "doc")})
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("common", [repeats.COMMON, 3])
+def test_repeats_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     texts = _texts(1)
     got = {r.doc_id: r for r in repeats.remove_repeats(_docs(spark, texts)).collect()}
     seen = set()
@@ -53,6 +56,16 @@ def test_repeats_match_brute_force(spark):
     assert repeats.remove_repeats(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_common_phrases_do_not_fill_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 8)
+    draw = random.Random(7)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(6)) for i in range(10)]
+    texts = [" ".join(f"{p} " + " ".join(f"u{draw.getrandbits(40)}" for _ in range(20)) for p in phrases) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    pieces = repeats.shard_pieces(docs).where("words IS NOT NULL")
+    assert pieces.count() > 60 and pieces.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 8
+
+
 def test_index_finds_first_places():
     draw = np.random.default_rng(3)
     symbols = draw.integers(0, 3, 400)
