@@ -144,3 +144,11 @@ def test_url_rules_and_templates(spark):
     assert got[101].template == "/ads/*" and got[101].rule is None and got[101].verdict == "block"
     assert got[102].template == "/news/*" and got[102].verdict == "allow"
     assert urls.filter_urls(pages.limit(0)).count() == 0
+
+
+def test_a_blocked_section_does_not_block_its_siblings(spark):
+    paths = [f"few.test/{section}/{i}" for section in ("de", "fr") for i in range(4)]
+    paths += [f"many.test/s{section}/{i}" for section in range(30) for i in range(6)]
+    pages = spark.createDataFrame([(i, f"http://{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    got = urls.filter_urls(pages, [("few.test/de/", "block"), ("many.test/s7/", "block")]).collect()
+    assert {(r.host, r.path.split("/")[1]) for r in got if r.verdict == "block"} == {("few.test", "de"), ("many.test", "s7")}
