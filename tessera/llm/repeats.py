@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.fm_index import FmIndex
 from tessera.llm.text import text_of, words
+from tessera.operators.joins import bounded_broadcast
 from tessera.session import read_table
 
 WINDOW = 20
@@ -191,18 +192,20 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = [pa.array(docs, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
         return pa.RecordBatch.from_arrays(arrays, names=["doc", "start", "end"])
 
-    held, size, previous = [], 0, None
+    held, size, previous = [], 0, (None, None, None)
     for batch in batches:
         spans = []
         for anchor, doc, start, count, text in zip(*(c.to_pylist() for c in batch.columns)):
             if text is None:
                 spans.append((doc, start, start + count))
                 continue
-            if anchor != previous and size > INDEX:
+            if (anchor, doc, start) == previous:  # the same place of a row that is there twice
+                continue
+            if anchor != previous[0] and size > INDEX:
                 spans += repeated_spans(held)
                 held, size = [], 0
             held.append((doc, start, text))
-            size, previous = size + count, anchor
+            size, previous = size + count, (anchor, doc, start)
         yield batch_of(spans)
     yield batch_of(list(repeated_spans(held)))
 
@@ -257,13 +260,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """(key, n_words, n_removed, kept_sha256) for every row of ``docs`` after removing repeated passages.
 
     Every occurrence of a passage but the first goes, wherever it stands. Null texts have no words, texts shorter
-    than a window stay whole, and rows with a null key are left as they are. Keys must be unique. Other columns are
-    ignored; an empty table gives an empty result.
+    than a window stay whole, and rows with a null key are left as they are. Equal rows are one document and stay
+    equal. Of several texts with one key, one is searched and the others stay whole. Other columns are ignored; an empty
+    table gives an empty result.
     """
     own = docs.select(F.coalesce(F.col(key), F.lit(NO_ID)).alias("doc"), text_of(text).alias("text"))
-    spans = find_repeats(own).groupBy(F.col("doc").alias("_doc"))
+    body = F.xxhash64("text")
+    clashing = own.where(F.col("doc") != F.lit(NO_ID)).groupBy(F.col("doc").alias("_id"))
+    clashing = clashing.agg(F.min(body).alias("_body"), F.max(body).alias("_last")).where("_body <> _last").drop("_last")
+    own = own.join(bounded_broadcast(clashing, 1_000_000), F.col("doc") == F.col("_id"), "left")
+    searched = F.col("_body").isNull() | (F.col("_body") == body)
+    spans = find_repeats(own.where(searched).select("doc", "text")).groupBy(F.col("doc").alias("_doc"))
     spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = own.join(spans, F.col("doc") == F.col("_doc"), "left")
+    joined = own.join(spans, (F.col("doc") == F.col("_doc")) & searched, "left")
     doc = F.when(F.col("doc") != F.lit(NO_ID), F.col("doc")).alias(key)
     return joined.select(doc, remove_spans(F.col("text"), F.col("spans")).alias("_done")).select(key, "_done.*")
 

@@ -134,3 +134,15 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = connected_components(edges.unionByName(spark.createDataFrame([(900, 905), (905, 901), (7, 7)], "a long, b long"))).collect()
     assert {r.node: r.component for r in got} == {i: 0 for i in range(201)} | {900: 900, 901: 900, 905: 900}
+
+
+def test_repeated_rows_and_keys_lose_no_text(spark):
+    draw = random.Random(9)
+    first, second = (" ".join(draw.choices([f"w{i}" for i in range(400)], k=40)) for _ in range(2))
+    rows = [(1, first), (1, first), (2, first + " end"), (3, second), (3, first + " other"), (4, second)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    removed = sorted((r.doc_id, r.n_words, r.n_removed) for r in got)
+    assert removed[:3] == [(1, 40, 0), (1, 40, 0), (2, 41, 40)]
+    # One of the two texts of document 3 is searched, the other one stays whole.
+    assert removed[3:5] in ([(3, 40, 0), (3, 41, 0)], [(3, 40, 0), (3, 41, 40)])
+    assert removed[5] == (4, 40, 40 if removed[4] == (3, 41, 0) else 0)

@@ -63,3 +63,9 @@ def test_all_stages(spark, odd_docs, tmp_path, monkeypatch):
         assert encoded.columns == ["doc_id", "ids", "n_pieces", "restored"]
         assert encoded.where(~F.col("restored")).count() == 0
         assert (encoded.count() > 0) == (name == "some")
+
+
+def test_texts_that_share_an_id_both_stay(spark):
+    other = "A quite different text, made up for the test, that has the same id as the one before it in the table."
+    left = corpus_pipeline.drop_near_copies(spark, _docs(spark, [(1, PROSE, "a"), (1, other, "a"), (1, other, "a"), (2, PROSE, "b")]), "")
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, other), (1, PROSE)]
