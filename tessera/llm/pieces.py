@@ -15,12 +15,15 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
+from collections.abc import Iterable
 from functools import cache
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +98,8 @@ class PieceCodec(dict):
 
     ``merges`` is that of ``merges_of`` for a BPE vocabulary and None for a unigram vocabulary.
 
-    The mapping itself holds the pieces of words met before, without the space in front of them. If no piece has a
-    line end behind another character, a line end starts a word too.
+    The mapping itself numbers the words met before, without the space in front of them; their ids lie in one array. If
+    no piece has a line end behind another character, a line end starts a word too.
     """
 
     def __init__(self, vocabulary: list[tuple[str, float] | None], byte_ids: list[int], merges: dict | None = None):
@@ -106,8 +109,9 @@ class PieceCodec(dict):
         self._numbers: dict[str, int] = {}
         self._automaton = ahocorasick.Automaton()
         self._singles: dict[str, tuple[float, tuple[int, ...]]] = {}
+        self._ids, self._ends = array("i"), array("q", [0])
         self._lines_apart = not any("\n" in e[0][1:] for e in vocabulary if e)
-        self._texts: dict[int, bytes] = {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        texts = {i: bytes([b]) for b, i in enumerate(byte_ids)}
         for number, entry in enumerate(vocabulary):
             if entry and entry[0]:
                 piece = entry[0].replace(SPACE, " ")
@@ -121,18 +125,20 @@ class PieceCodec(dict):
                         self._automaton.add_word(piece, piece)
                 else:
                     self._singles[piece] = entry[1], (number,)
-                self._texts[number] = piece.encode()
+                texts[number] = piece.encode()
         self._automaton.make_automaton()
+        spelled = [texts.get(i, b"") for i in range(max(len(vocabulary), *byte_ids) + 1)]
+        self._texts = pa.array(spelled + [t[1:] for t in spelled], pa.binary())  # in a text, and at its start
         self._lowest = min((e[1] for e in vocabulary if e), default=0.0) - UNCOVERED
 
     def __reduce__(self):
         return PieceCodec, (self.vocabulary, self.byte_ids, self.merges)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = tuple(self.best_pieces(word[1:] if word[:1] == NO_SPACE else " " + word))
-        return found
+    def __missing__(self, word: str) -> int:
+        self._ids.extend(self.best_pieces(word[1:] if word[:1] == NO_SPACE else " " + word))
+        self._ends.append(len(self._ids))
+        self[word] = number = len(self._ends) - 2
+        return number
 
     def _single(self, character: str) -> tuple[float, tuple[int, ...]]:
         """Score and ids of one character: its own piece or else its bytes."""
@@ -190,20 +196,44 @@ class PieceCodec(dict):
         ids.reverse()
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
-        """The piece ids of a text; a null or empty text has none. A space is put before the first word."""
-        if not text:
-            return []
+    def _words(self, text: str) -> list[str]:
+        """The words of a text as the mapping has them; a space is put before the first one."""
         if text[0] in " \n" or text[-1] == " " or "  " in text or " \n" in text or NO_SPACE in text:
-            words = WORD.findall(" " + text)
-            return list(chain.from_iterable(self.best_pieces(" " + w) if w[:1] == NO_SPACE else self[w] for w in words))
-        if self._lines_apart:
-            text = text.replace("\n", f" {NO_SPACE}\n")
-        return list(chain.from_iterable(map(self.__getitem__, text.split(" "))))
+            return [f"{NO_SPACE} {w}" if w[:1] == NO_SPACE else w for w in WORD.findall(" " + text)]
+        return (text.replace("\n", f" {NO_SPACE}\n") if self._lines_apart else text).split(" ")
+
+    def encode_all(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all texts in one array, and where each text begins and ends; null and empty ones have none."""
+        if len(self) >= REMEMBERED:
+            self.clear()
+            self._ids, self._ends = array("i"), array("q", [0])
+        words, counts = array("q"), [0]
+        for text in texts:
+            if text:
+                words.extend(map(self.__getitem__, self._words(text)))
+            counts.append(len(words))
+        words, ends = np.array(words), np.array(self._ends)
+        begins = ends[words]
+        sizes = ends[words + 1] - begins
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(begins - after[:-1], sizes)
+        places += np.arange(len(places))
+        return np.array(self._ids)[places], after[counts]
+
+    def encode(self, text: str | None) -> list[int]:
+        """The piece ids of one text."""
+        return self.encode_all([text])[0].tolist()
+
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The texts that were turned into lists of ids; null gives the empty text."""
+        offsets, ids = lists.offsets.to_numpy(), lists.values.to_numpy().copy()
+        ids[offsets[:-1][np.diff(offsets) > 0]] += len(self._texts) // 2
+        spelled = pa.ListArray.from_arrays(lists.offsets, self._texts.take(pa.array(ids)))
+        return pc.binary_join(spelled, b"").cast(pa.string())
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` turned into ``ids``."""
-        return b"".join(map(self._texts.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
 
 @cache
@@ -228,9 +258,8 @@ def encode_column(text: Column, codec: PieceCodec) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        lists = [np.array(codec.encode(t.as_py()), np.int32) for t in texts]
-        ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*lists, np.zeros(0, np.int32)])))
+        ids, ends = codec.encode_all(t.as_py() for t in texts)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
     return encoded(text)
 
@@ -240,7 +269,7 @@ def decode_column(ids: Column, codec: PieceCodec) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array((codec.decode(i.values.to_numpy().tolist()) if i.is_valid else "" for i in lists), pa.string())
+        return codec.decode_all(lists)
 
     return decoded(ids)
 
