@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import mixing, pieces, private_data, quality_model, simhash
+from tessera.operators.joins import bounded_broadcast
 from tessera.session import new_folder, read_table
 
 
@@ -23,10 +24,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, once if its row is repeated.
 
-    Documents without an id stay.
+    Documents without an id stay, and so does every text of an id that several texts share.
     """
+    repeated = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1")
+    repeated, own = bounded_broadcast(repeated, 1_000_000), F.col("doc_id") == F.col("_id")
+    docs = docs.join(repeated, own, "left_anti").unionByName(
+        docs.join(repeated, own, "left_semi").dropDuplicates(["doc_id", "text"])  # only these texts are moved
+    )
     kept = simhash.near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
     return named.unionByName(docs.where("doc_id IS NULL"))
 
 
