@@ -16,7 +16,7 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for this session's intermediate data.
+    """The shared folder for this session's intermediate data, with its scheme.
 
     Reads ``spark.checkpoint.dir`` (or the checkpoint folder already set on the context). A local-mode session
     without one gets a fresh temporary folder, which is then also used for ``DataFrame.checkpoint``. A cluster
@@ -35,7 +35,26 @@ def shared_root(spark: SparkSession) -> str:
         spark.conf.set(_CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
-    return root.rstrip("/")
+    return full_path(spark, root.rstrip("/"))
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The path and its file system as the cluster sees them."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: one without is on the cluster's default file system, for workers too."""
+    found, files = _hadoop_path(spark, path)
+    return files.makeQualified(found).toString()
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path`` on any file system that Spark can read."""
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -15,6 +15,7 @@ OPTIONS = {"maxFileAge": "3650d"}
 
 def _drop_file(folder, name, lines, at):
     """Write a text file whose modification time is ``at`` seconds after EPOCH."""
+    folder = folder.removeprefix("file:")
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, name)
     with open(path, "w", encoding="utf-8", newline="") as out:
@@ -45,23 +46,69 @@ def test_interval_counts_restart_per_interval(spark):
 
 
 def test_running_count_survives_restart(spark):
-    src, sink, ckpt = _folders(spark, "run")
+    src, _, ckpt = _folders(spark, "run")
     for name, lines, at in FILES[:2]:
         _drop_file(src, name, lines, at)
-    first = {r.word: r.cnt for r in jobs.running_word_counts_stream(text_file_lines(spark, src, 1, OPTIONS), sink, ckpt).collect()}
+    first = {r.word: r.cnt for r in jobs.running_word_counts_stream(text_file_lines(spark, src, 1, OPTIONS), ckpt).collect()}
     assert first == {"a": 2, "b": 2, "": 1, "c": 1}
     for name, lines, at in FILES[2:]:
         _drop_file(src, name, lines, at)
-    final = {r.word: r.cnt for r in jobs.running_word_counts_stream(text_file_lines(spark, src, 1, OPTIONS), sink, ckpt).collect()}
+    final = {r.word: r.cnt for r in jobs.running_word_counts_stream(text_file_lines(spark, src, 1, OPTIONS), ckpt).collect()}
     all_lines = [line for _, lines, _ in FILES for line in lines]
     assert final == dict(Counter(t for line in all_lines for t in words.java_space_split(line)))
 
 
+def test_running_totals_are_whole_after_every_batch(spark):
+    from tessera.streaming.totals import RunningTable
+
+    folder = new_folder(spark, "totals")
+    table = RunningTable(spark, folder, "word string, cnt bigint", ["word"])
+    assert table.read().count() == 0
+    batches = [[("a", 2), (None, 1)], [("a", 1), ("b", 5)], [], [("b", 1)]]
+    want = Counter()
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # a batch that is repeated changes nothing
+            table.add(spark.createDataFrame(rows, "word string, cnt bigint"), number)
+        want.update(dict(rows))
+        assert {r.word: r.cnt for r in table.read().collect()} == dict(want)
+    assert len(os.listdir(folder.removeprefix("file:"))) == 2
+
+
+def test_windows_by_subtraction_equal_windows_by_copies(spark):
+    import random
+
+    draw = random.Random(3)
+    rows = [(_ts(10 * draw.randint(0, 300)), draw.choice("abc"), draw.randint(1, 4)) for _ in range(120)]
+    slots = spark.createDataFrame(rows, "slot timestamp, word string, cnt bigint").groupBy("slot", "word").agg(F.sum("cnt").alias("cnt"))
+    for length in ("60 seconds", "600 seconds"):
+        copies = slots.groupBy(F.window("slot", length, "10 seconds").alias("w"), "word").agg(F.sum("cnt").alias("cnt"))
+        want = copies.select("w.start", "w.end", "word", "cnt")
+        assert Counter(jobs.sliding_windows(slots, ["word"], length, "10 seconds").collect()) == Counter(want.collect())
+
+
+def test_visits_leave_once_they_have_ended(spark):
+    # Made-up clicks: (seconds, user); the gap is a minute.
+    src, sink, ckpt = _folders(spark, "visits")
+    schema = "click_id long, arrived_at timestamp, line string"
+    parts = [[(0, "ann"), (0, "ann"), (60, "ann"), (90, "bob")], [(90, "bob"), (121, None)], [(200, "bob"), (300, "cat")]]
+    seen, number = [], 0
+    for part in parts:
+        rows = []
+        for at, user in part:
+            number += 1
+            rows += [(number, _ts(at), f"1 7 {user}" if user else "1 7")] * 2  # every message is sent twice
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        visits = jobs.click_visits_stream(row_files(spark, src, schema), sink, ckpt, "1 minute")
+        seen.append(sorted((r.user_name, r.visit_start, r.visit_end, r.clicks) for r in visits.collect()))
+    ann, bob = ("ann", _ts(0), _ts(60), 3), ("bob", _ts(90), _ts(90), 2)
+    assert seen == [[], [ann], [ann, bob, ("bob", _ts(200), _ts(200), 1)]]
+
+
 def test_sliding_windows_cover_six_starts(spark):
-    src, sink, ckpt = _folders(spark, "slide")
+    src, _, ckpt = _folders(spark, "slide")
     for name, lines, at in FILES:
         _drop_file(src, name, lines, at)
-    got = jobs.sliding_word_counts_stream(text_file_lines(spark, src, 2, OPTIONS), sink, ckpt).collect()
+    got = jobs.sliding_word_counts_stream(text_file_lines(spark, src, 2, OPTIONS), ckpt).collect()
     a_windows = {r.window_start: r.cnt for r in got if r.word == "a"}
     # "a" arrives twice at 0 s (windows starting -50..0) and once at 12 s (windows starting -40..10).
     want = {_ts(-50): 2, _ts(10): 1}
@@ -73,10 +120,10 @@ def test_sliding_windows_cover_six_starts(spark):
 
 
 def test_only_new_files_are_read(spark):
-    src, sink, ckpt = _folders(spark, "new")
+    src, _, ckpt = _folders(spark, "new")
     for name, lines, at in FILES:
         _drop_file(src, name, lines, at)
-    got = jobs.new_files_word_counts_stream(text_file_lines(spark, src, 1, OPTIONS), _ts(7), sink, ckpt)
+    got = jobs.new_files_word_counts_stream(text_file_lines(spark, src, 1, OPTIONS), _ts(7), ckpt)
     assert {r.word: r.cnt for r in got.collect()} == {"": 1, "a": 1}
 
 
@@ -103,8 +150,8 @@ def test_click_streams_equal_batch(spark):
 
 
 def test_user_state_and_preview(spark):
-    _, stream, sink, ckpt = _click_stream(spark, "state")
-    state = {r.user_name: (r.clicks, r.last_click_ms) for r in jobs.user_click_state_stream(stream, sink, ckpt).collect()}
+    _, stream, _, ckpt = _click_stream(spark, "state")
+    state = {r.user_name: (r.clicks, r.last_click_ms) for r in jobs.user_click_state_stream(stream, ckpt).collect()}
     assert state == {"amy": (3, 1002), "bob": (1, 1001), "cat": (1, 1005)}
     _, stream, sink, ckpt = _click_stream(spark, "preview")
     first = jobs.batch_preview_stream(stream, sink, ckpt, rows=1).collect()
@@ -187,14 +234,14 @@ def test_interval_counts_do_not_depend_on_batch_cuts(spark):
 
 
 def test_error_rate_per_sliding_window(spark):
-    src, sink, ckpt = _folders(spark, "errors")
+    src, _, ckpt = _folders(spark, "errors")
     # Made-up log lines: two at 1 s (one ERROR), one stack-trace line at 15 s.
     rows = [(1, _ts(1), "2025-06-02 00:00:00.000 ERROR [t] a - boom"),
             (2, _ts(1), "2025-06-02 00:00:00.000 INFO [t] a - ok"),
             (3, _ts(15), "\tat com.example.A.b(A.java:1)")]
     schema = "log_id long, received_at timestamp, line string"
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
-    got = jobs.error_rate_sliding_stream(row_files(spark, src, schema, options=OPTIONS), sink, ckpt).collect()
+    got = jobs.error_rate_sliding_stream(row_files(spark, src, schema, options=OPTIONS), ckpt).collect()
     by_start = {r.window_start: (r.lines, r.errors, r.error_rate) for r in got}
     assert by_start[_ts(0)] == (3, 1, 1 / 3) and by_start[_ts(10)] == (1, 0, 0.0)
     assert by_start[_ts(-50)] == (2, 1, 0.5) and len(by_start) == 7
@@ -210,12 +257,12 @@ def test_socket_source_plan_is_built_without_connecting(spark):
 
 
 def test_late_and_old_files_count_after_a_restart(spark):
-    src, sink, ckpt = _folders(spark, "late")
+    src, _, ckpt = _folders(spark, "late")
     _drop_file(src, "now", ["a"], 0)
-    jobs.sliding_word_counts_stream(text_file_lines(spark, src), sink, ckpt)
+    jobs.sliding_word_counts_stream(text_file_lines(spark, src), ckpt)
     _drop_file(src, "hour", ["b"], -3600)
     _drop_file(src, "week", ["c"], -8 * 86400)
-    got = jobs.sliding_word_counts_stream(text_file_lines(spark, src), sink, ckpt).collect()
+    got = jobs.sliding_word_counts_stream(text_file_lines(spark, src), ckpt).collect()
     assert Counter(r.word for r in got) == {"a": 6, "b": 6, "c": 6} and {r.cnt for r in got} == {1}
 
 
@@ -228,7 +275,7 @@ def test_preview_rows_are_shown(spark, capsys):
 
 def test_bill_counts_a_resent_click_once_after_a_restart(spark):
     # Made-up clicks, prices and blacklist.
-    src, sink, ckpt = _folders(spark, "bill")
+    src, _, ckpt = _folders(spark, "bill")
     schema = "click_id long, arrived_at timestamp, line string"
     blocked = spark.createDataFrame([("bad", True), ("off", False)], "user_name string, enabled boolean")
     ads = spark.createDataFrame([(7, "acme", 5), (8, "acme", None), (9, "zeta", 2)], "ad_id long, advertiser string, bid_cents int")
@@ -237,5 +284,5 @@ def test_bill_counts_a_resent_click_once_after_a_restart(spark):
     for clicks_now in (first, second):
         arrived = [(i, datetime(2025, 6, 2, 12), line) for i, line in clicks_now]
         spark.createDataFrame(arrived, schema).write.mode("append").parquet(src)
-        bill = jobs.ad_billing_stream(row_files(spark, src, schema), blocked, ads, sink, ckpt)
+        bill = jobs.ad_billing_stream(row_files(spark, src, schema), blocked, ads, ckpt)
     assert sorted((r.advertiser, r.clicks, r.spend_cents) for r in bill.collect()) == [("acme", 3, 10), ("zeta", 1, 2)]
