@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import full_path
+from tessera.sources.files import worker_files
+
 
 def stored_row() -> list[Column]:
     """Columns that identify a row of Parquet files: the file's name and the row's number in it."""
@@ -67,22 +70,23 @@ def rewrite_as_files(df: DataFrame, n: int, folder: str) -> DataFrame:
 def export_partitions_tsv(df: DataFrame, key: str, text: str, folder: str) -> int:
     """Every partition writes its rows to its own file ``part-NNNNN.tsv`` in ``folder``: key, a tab, text.
 
+    A line feed is written as ``\\n``, a backslash as two, and null as ``\\N``.
+
     The workers write directly (through the Arrow file-system layer, so any shared file system works). A
     retried or speculative task rewrites the same file name through a temporary file, so no row is written
     twice. Returns the number of rows written.
     """
 
+    def escaped(value: object) -> str:
+        return "\\N" if value is None else str(value).replace("\\", "\\\\").replace("\n", "\\n")
+
+    folder = full_path(df.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        if folder.startswith("file:"):
-            filesystem, base = pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
-        elif "://" in folder:
-            filesystem, base = pafs.FileSystem.from_uri(folder)
-        else:
-            filesystem, base = pafs.LocalFileSystem(), folder
+        filesystem, base = worker_files(folder)
         filesystem.create_dir(base, recursive=True)
         final = f"{base}/part-{part:05d}.tsv"
         temp = f"{base}/_tmp-{part:05d}-{uuid.uuid4().hex}"
@@ -91,7 +95,7 @@ def export_partitions_tsv(df: DataFrame, key: str, text: str, folder: str) -> in
             for batch in batches:
                 keys = batch.column(0).to_pylist()
                 texts = batch.column(1).to_pylist()
-                out.write("".join(f"{k}\t{t}\n" for k, t in zip(keys, texts)).encode("utf-8"))
+                out.write("".join(f"{escaped(k)}\t{escaped(t)}\n" for k, t in zip(keys, texts)).encode("utf-8"))
                 written += batch.num_rows
         filesystem.move(temp, final)
         yield pa.RecordBatch.from_arrays(
@@ -106,9 +110,11 @@ def read_tsv_export(spark: SparkSession, folder: str, key: str, text: str) -> Da
     """Read files written by ``export_partitions_tsv`` back as (key bigint, text string)."""
     lines = spark.read.option("lineSep", "\n").text(f"{folder}/part-*.tsv")
     value = F.col("value")
+    written = value.substr(F.instr(value, "\t") + 1, F.length(value))
+    parts = F.transform(F.split(written, r"\\\\"), lambda part: F.replace(part, F.lit("\\n"), F.lit("\n")))
     return lines.select(
-        F.substring_index(value, "\t", 1).cast("bigint").alias(key),
-        value.substr(F.instr(value, "\t") + 1, F.length(value)).alias(text),
+        F.substring_index(value, "\t", 1).try_cast("bigint").alias(key),
+        F.when(written != F.lit("\\N"), F.array_join(parts, "\\")).alias(text),
     )
 
 

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions import strict_integer
 from tessera.functions.times import utc_day
+from tessera.operators.joins import lookup
 from tessera.plans.clicks import FIELDS_SQL, with_fields
 from tessera.session import read_table, shared_root
-from tessera.sources.catalog import insert_by_position
+from tessera.sources.catalog import insert_by_position, save_as_table
 
 VISIT_GAP_MS = 30 * 60 * 1000
 CLICKS_PER_AD_AND_DAY = 3
+SKETCH_BITS = 14
 LARGEST_MS = (1 << 63) // 1000 - 1  # later times do not fit a timestamp
 
 _CLICKS_SQL = f"""(SELECT DISTINCT click_id, arrived_at, p[3] AS user_name,
@@ -46,6 +48,14 @@ FROM (SELECT user_name, count(*) AS n FROM {_CLICKS_SQL} WHERE user_name IS NOT
 GROUP BY user_name
 """
 
+# Reference SQL: users of each day's cohort with a click so many days later.
+CLICK_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT user_name, epoch_us(arrived_at) // 86400000000 AS day FROM {_CLICKS_SQL} WHERE user_name IS NOT NULL),
+     f AS (SELECT *, min(day) OVER (PARTITION BY user_name) AS first FROM d)
+SELECT DATE '1970-01-01' + first::INT AS cohort_day, (day - first)::INT AS days_later, count(*)::BIGINT AS users
+FROM f GROUP BY 1, 2
+"""
+
 
 def click_sessions(clicks: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     """(user_name, session_start, session_end, clicks, ads): visits, which end when ``gap_ms`` pass without a click.
@@ -121,6 +131,66 @@ def block_frequent_clickers(clicks: DataFrame, table: str, limit: int = CLICKS_P
     return found
 
 
+def retention(clicks: DataFrame) -> DataFrame:
+    """(cohort_day, days_later, users): how many users of each day's new ones click again so many days later.
+
+    A user is new on the UTC day of the first click. Clicks are reduced to a row per user and day before days meet.
+    """
+    days = clicks_by_user(clicks).select("user_name", utc_day("arrived_at").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_name"))
+    return (
+        days.select(first.alias("cohort_day"), F.date_diff("day", first).alias("days_later"))
+        .groupBy("cohort_day", "days_later")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+
+
+def clicks_by_user(clicks: DataFrame) -> DataFrame:
+    """The clicks that have a user, with their fields."""
+    return with_fields(clicks).where(F.col("user_name").isNotNull())
+
+
+def daily_reach(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(advertiser, day, users): per advertiser and UTC day, a sketch of the users who clicked one of its ads.
+
+    A sketch has a bounded size, is exact up to ``2**SKETCH_BITS`` users and about one percent off beyond, and sketches can be
+    merged. Store them to answer later questions without the clicks.
+    """
+    named = clicks_by_user(clicks).withColumn("_ad", strict_integer("ad"))
+    known = lookup(named, F.col("_ad"), catalog, "ad_id", ["advertiser"]).where(F.col("advertiser").isNotNull())
+    users = F.theta_sketch_agg("user_name", SKETCH_BITS).alias("users")
+    return known.groupBy("advertiser", utc_day("arrived_at").alias("day")).agg(users)
+
+
+def reach(daily: DataFrame, span: int = 3) -> DataFrame:
+    """(advertiser, day, reach_day, reach_span) from the sketches of ``daily_reach``.
+
+    ``reach_day`` is the number of different users of that day, ``reach_span`` that of the ``span`` days up to it. Days
+    without a click have no row.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_later")
+    spread = daily.select("advertiser", "day", "users", later).withColumn("_own", F.when(F.col("_later") == 0, F.col("users")))
+    merged = spread.groupBy("advertiser", F.date_add("day", F.col("_later")).alias("day")).agg(
+        F.max("_own").alias("_own"), F.theta_union_agg("users", SKETCH_BITS).alias("_span")
+    )
+    return merged.where(F.col("_own").isNotNull()).select(
+        "advertiser",
+        "day",
+        F.theta_sketch_estimate("_own").alias("reach_day"),
+        F.theta_sketch_estimate("_span").alias("reach_span"),
+    )
+
+
 def run_click_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of all click users, split at half an hour without a click."""
     return click_sessions(read_table(spark, tables_dir, "ad_click_lines"))
+
+
+def run_click_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention(read_table(spark, tables_dir, "ad_click_lines"))
+
+
+def run_advertiser_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each day's sketches as the table daily_reach, then answer from them."""
+    daily = daily_reach(read_table(spark, tables_dir, "ad_click_lines"), read_table(spark, tables_dir, "ad_catalog"))
+    return reach(spark.table(save_as_table(daily, "daily_reach", partition_by=["day"])))

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs, parquet
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from tessera.operators.ranking import top_k
 from tessera.operators.udfs import map_partitions, map_records
 from tessera.plans.words import java_space_split
 from tessera.session import new_folder, read_table
+from tessera.sources.files import worker_files
 
 
 FIELDS_SQL = """(SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
@@ -156,7 +157,7 @@ def with_advertiser_per_partition(clicks: DataFrame, catalog: DataFrame) -> Data
     catalog.where(F.col("ad_id").isNotNull()).select("ad_id", "advertiser").write.parquet(folder)
 
     def make_lookup() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-        files, path = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+        files, path = worker_files(folder)
         table = parquet.read_table(path, filesystem=files).combine_chunks()
 
         def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:

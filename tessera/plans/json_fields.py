@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from tessera.functions.records import SCORE_PARSE_OPTIONS
-from tessera.session import read_table
+from tessera.session import read_table, shared_root
 from tessera.sources.catalog import save_as_table
 
 KINDS = {bool: "boolean", dict: "struct", list: "array", str: "string", float: "double"}
@@ -92,18 +92,33 @@ def schema_of(types: dict[tuple[str, ...], str], above: tuple[str, ...] = ()) ->
     return StructType([StructField(p[-1], type_of(p)) for p in inner])
 
 
+def table_schema(schema: StructType) -> StructType:
+    """``schema`` with names that a table can hold: one that differs from an earlier one in case only gets a number."""
+    taken, fields = set(), []
+    for field in schema.fields:
+        name, number = field.name, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{field.name}_{number}"
+        taken.add(name.lower())
+        inner = isinstance(field.dataType, StructType)
+        fields.append(StructField(name, table_schema(field.dataType) if inner else field.dataType))
+    return StructType(fields)
+
+
 def load_json_lines(lines: DataFrame, table: str, column: str = "value") -> DataFrame:
     """Save the records as the catalog table ``table`` with the fields and types found; returns (field, type, n_values).
 
     ``field`` names inner fields as outer.inner. A table's schema is known to the program that writes it, so one row
-    per field is fetched. The table is left out if no line has a field.
+    per field is fetched. Fields that differ in case only are numbered in the table. It is left out if no line has a
+    field.
     """
-    spark = lines.sparkSession
-    counts = spark.createDataFrame(count_fields(lines, column).toArrow(), "path array<string>, kind string, n bigint")
+    shared_root(lines.sparkSession)  # makes sure a checkpoint folder is set
+    counts = count_fields(lines, column).checkpoint()
     types = {tuple(r.path): r.type for r in field_types(counts, "path").collect()}
     if types:
         schema = StructType([*schema_of(types).fields, StructField("_corrupt_record", StringType())])
-        parsed = lines.select(F.from_json(column, schema, SCORE_PARSE_OPTIONS).alias("r"))
+        parsed = lines.select(F.from_json(column, schema, SCORE_PARSE_OPTIONS).cast(table_schema(schema)).alias("r"))
         records = parsed.where("r IS NOT NULL AND r._corrupt_record IS NULL").select("r.*").drop("_corrupt_record")
         save_as_table(records, table)
     return field_types(counts, F.array_join("path", ".").alias("field"))

@@ -35,6 +35,14 @@ _CODE_SQL = """(CASE WHEN length(regexp_extract(line, '(?:^|,)("code":"[^,]*)',
 # Reference SQL (DuckDB, view app_log_lines): the code of every line.
 LOG_LINE_CODE_SQL = f"SELECT log_id, {_CODE_SQL} AS code FROM app_log_lines"
 
+# Reference SQL: messages per pattern, with every word that has a digit replaced.
+MESSAGE_PATTERNS_SQL = r"""
+SELECT array_to_string(list_transform(string_split(substr(line, instr(line, ' - ') + 3), ' '),
+         lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '#' ELSE w END), ' ') AS pattern,
+       count(*)::BIGINT AS cnt, min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM (SELECT DISTINCT log_id, line, received_at FROM app_log_lines) WHERE instr(line, ' - ') > 0 GROUP BY 1
+"""
+
 # Reference SQL: lines per code.
 LOG_CODE_COUNT_SQL = f"""
 SELECT code, count(*)::BIGINT AS cnt FROM ({LOG_LINE_CODE_SQL}) WHERE code IS NOT NULL GROUP BY code
@@ -209,6 +217,20 @@ def count_lines_cached(lines: DataFrame, runs: int = 3) -> DataFrame:
     return lines.sparkSession.createDataFrame([(counts[0], len(counts))], "n_lines bigint, runs int")
 
 
+def message_patterns(logs: DataFrame) -> DataFrame:
+    """(pattern, cnt, first_seen, last_seen): messages that differ only in words with a digit, which become ``#``.
+
+    The message is what follows the first `` - `` of a line; lines without it are left out. Rows of one ``log_id`` count once.
+    """
+    at = F.instr("line", " - ")
+    message = F.col("line").substr(at + F.lit(3), F.length("line"))
+    pattern = F.regexp_replace(message, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#")
+    found = logs.where(at > F.lit(0)).select("log_id", pattern.alias("pattern"), "received_at").dropDuplicates(["log_id"])
+    return found.groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
+    )
+
+
 def run_log_line_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_code(read_table(spark, tables_dir, "app_log_lines")).select("log_id", "code")
 
@@ -265,3 +287,7 @@ def run_late_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_host_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_rate_by_host(read_table(spark, tables_dir, "app_log_lines"))
+
+
+def run_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return message_patterns(read_table(spark, tables_dir, "app_log_lines"))

@@ -112,7 +112,7 @@ def high_scorers_with_age(records: DataFrame, info: DataFrame, threshold: int =
     """(name, age, score) for records scoring at least ``threshold`` joined to info rows of the same name."""
     best = records.where(F.col("score") >= F.lit(threshold))
     joined = best.join(info, "name", "inner")
-    return joined.select("name", "age", F.col("score").cast("int").alias("score"))
+    return joined.select("name", "age", F.col("score").try_cast("int").alias("score"))
 
 
 def filter_enrich_save(spark: SparkSession, score_file: str, info: DataFrame, out_dir: str,
@@ -132,7 +132,7 @@ def join_filtered_via_tables(spark: SparkSession, info: DataFrame, records: Data
     info_name = catalog.recreate_table(spark, info_table, "name STRING, age INT")
     score_name = catalog.recreate_table(spark, score_table, "name STRING, score INT")
     catalog.insert_by_position(info.select("name", "age"), info_name)
-    catalog.insert_by_position(records.select("name", F.col("score").cast("int")), score_name)
+    catalog.insert_by_position(records.select("name", F.col("score").try_cast("int")), score_name)
     return spark.sql(
         f"SELECT i.name, i.age, s.score FROM {info_name} i JOIN {score_name} s ON i.name = s.name "
         f"WHERE s.score >= {int(threshold)}"

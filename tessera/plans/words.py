@@ -16,7 +16,7 @@ from tessera.functions import space_tokens
 from tessera.operators.ranking import group_top_k, top_k, with_position
 from tessera.operators.udfs import explode_with
 from tessera.session import new_folder, read_table
-from tessera.sources.catalog import save_as_table
+from tessera.sources.catalog import save_as_table, save_bucketed
 from tessera.sources.files import read_text_lines
 
 # Reference SQL (DuckDB, view word_lines): occurrences of every token over all lines.
@@ -82,6 +82,12 @@ SELECT file_name, rank, word, score FROM (
 WHERE rank <= 5
 """
 
+# Reference SQL: for each word, the files and lines where it stands.
+WORD_INDEX_SQL = """
+SELECT word, file_name, list(DISTINCT line_no ORDER BY line_no) AS line_nos
+FROM (SELECT file_name, line_no, unnest(string_split(value, ' ')) AS word FROM word_lines) WHERE word <> '' GROUP BY ALL
+"""
+
 
 def tokens(lines: DataFrame, column: str = "value") -> DataFrame:
     """One row (``word``) per token of every line."""
@@ -99,6 +105,17 @@ def word_counts_by(lines: DataFrame, key: str, column: str = "value") -> DataFra
     return words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def save_word_index(lines: DataFrame, table: str, buckets: int = 32) -> DataFrame:
+    """Save (word, file_name, line_nos), the lines of each file that hold each word, as ``table``; returns the table.
+
+    The table is dealt into ``buckets`` by word and sorted, so looking up a word reads one bucket, and joining the table
+    with another one dealt alike moves no rows. Empty words are left out.
+    """
+    places = lines.select("file_name", "line_no", F.explode(F.split("value", " ")).alias("word")).where(F.col("word") != F.lit(""))
+    index = places.groupBy("word", "file_name").agg(F.array_sort(F.collect_set("line_no")).alias("line_nos"))
+    return lines.sparkSession.table(save_bucketed(index.repartition(buckets, "word"), table, buckets, ["word"]))
+
+
 def file_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
     """(file_name, rank, word, score): the ``k`` words that set each file apart from the others, ties by word.
 
@@ -192,3 +209,7 @@ def run_word_count_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five words that best characterise each file of ``word_lines``."""
     return file_keywords(read_table(spark, tables_dir, "word_lines"))
+
+
+def run_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return save_word_index(read_table(spark, tables_dir, "word_lines"), "word_index")

@@ -79,6 +79,18 @@ def save_as_table(
     return name
 
 
+def save_bucketed(
+    df: DataFrame, table: str, buckets: int, keys: Sequence[str], database: str = DEFAULT_DATABASE
+) -> str:
+    """Save ``df`` as a managed Parquet table, dealt into ``buckets`` and sorted by ``keys``; returns its name.
+
+    Tables with the same buckets and keys are joined on the keys without a shuffle.
+    """
+    name = f"`{ensure_database(df.sparkSession, database)}`.`{table}`"
+    df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+    return name
+
+
 def create_table(spark: SparkSession, table: str, ddl_columns: str, fmt: str = "parquet",
                  database: str = DEFAULT_DATABASE) -> str:
     """Create an empty managed table when it does not exist; returns its full name."""

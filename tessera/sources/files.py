@@ -6,11 +6,21 @@ carriage return and drops the ``\\r`` of ``\\r\\n``, which would change the text
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def worker_files(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``folder``, which has its scheme, and the path there, for tasks that read or write files."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", folder)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def read_text_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """One row (``value string``) per line of the text files under ``path`` (nested folders included)."""
     df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
