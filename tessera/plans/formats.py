@@ -86,7 +86,8 @@ def convert_charset_files(spark: SparkSession, source: str, target: str, charset
 
     Returns (file_name, lines, damaged_lines): a line is damaged if some of its bytes are no characters, which become
     U+FFFD. Tasks stream their files line by line; each is written under another name first, so that a task that runs
-    again leaves one whole file. A carriage return at the end of a line goes, and the last line gets a line feed.
+    again leaves one whole file. A carriage return at the end of a line goes, and the last line gets a line feed. Empty
+    files are left out.
     """
     target = full_path(spark, target)
 

@@ -107,9 +107,9 @@ def test_delay_histogram(spark):
     assert {r.delay_minute: r.cnt for r in clicks.delay_histogram(df).collect()} == {0: 1, 1: 1}
 
 
-def test_partition_export_to_file_uri(spark):
+def test_partition_export_to_a_folder_without_a_scheme(spark):
     df = spark.createDataFrame([(1, "1 1001 a"), (2, "2 1002 b")], "click_id long, line string").repartition(2)
-    back = clicks.export_and_read_back(df, "file:" + new_folder(spark, "export-uri"))
+    back = clicks.export_and_read_back(df, new_folder(spark, "export-path").removeprefix("file:"))
     assert sorted(map(tuple, back.collect())) == [(1, "1 1001 a"), (2, "2 1002 b")]
 
 

@@ -4,7 +4,8 @@ from tessera.session import new_folder, read_table, shared_root, unique_name
 
 
 def test_shared_root_is_the_configured_checkpoint_folder(spark):
-    assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    # A folder given without a scheme comes back with the one that the workers resolve it to.
+    assert shared_root(spark) == "file:" + spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert spark.sparkContext.getCheckpointDir()
 
 

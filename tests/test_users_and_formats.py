@@ -92,8 +92,9 @@ def test_gbk_decode(spark):
 def test_gbk_files_read_as_bytes(spark):
     folder = new_folder(spark, "gbk")
     import os
-    os.makedirs(folder)
-    with open(f"{folder}/a.txt", "wb") as out:
+    local = folder.removeprefix("file:")
+    os.makedirs(local)
+    with open(f"{local}/a.txt", "wb") as out:
         out.write("第一行\r\n".encode("gbk") + "第二,行".encode("gbk") + b"\n")
     assert sorted(r.text for r in formats.read_charset_files(spark, folder).collect()) == ["第一行", "第二,行"]
 
