@@ -5,7 +5,7 @@ from tessera.sources.files import read_byte_lines, read_text_lines, write_text_l
 
 
 def test_text_lines_keep_carriage_returns_and_empty_lines(spark):
-    folder = new_folder(spark, "text")
+    folder = new_folder(spark, "text").removeprefix("file:")
     os.makedirs(f"{folder}/nested")
     with open(f"{folder}/nested/a.txt", "wb") as out:
         out.write(b"one\r\n\ntwo\rthree\n")
@@ -17,7 +17,7 @@ def test_text_lines_keep_carriage_returns_and_empty_lines(spark):
 
 def test_minimum_partitions_and_write_refuses_existing_folder(spark):
     df = spark.createDataFrame([(str(i),) for i in range(50)], "v string").coalesce(1)
-    folder = new_folder(spark, "lines")
+    folder = new_folder(spark, "lines").removeprefix("file:")
     write_text_lines(df, "v", folder)
     assert read_text_lines(spark, folder, min_partitions=4).rdd.getNumPartitions() >= 4
     try:
