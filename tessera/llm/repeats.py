@@ -268,11 +268,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     body = F.xxhash64("text")
     clashing = own.where(F.col("doc") != F.lit(NO_ID)).groupBy(F.col("doc").alias("_id"))
     clashing = clashing.agg(F.min(body).alias("_body"), F.max(body).alias("_last")).where("_body <> _last").drop("_last")
-    own = own.join(bounded_broadcast(clashing, 1_000_000), F.col("doc") == F.col("_id"), "left")
-    searched = F.col("_body").isNull() | (F.col("_body") == body)
-    spans = find_repeats(own.where(searched).select("doc", "text")).groupBy(F.col("doc").alias("_doc"))
+    clashing, same = bounded_broadcast(clashing, 1_000_000), F.col("doc") == F.col("_id")
+    whole = own.join(clashing, same).where(F.col("_body") != body).select("doc", "text")
+    searched = own.join(clashing, same & (F.col("_body") != body), "left_anti")
+    spans = find_repeats(searched).groupBy(F.col("doc").alias("_doc"))
     spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = own.join(spans, (F.col("doc") == F.col("_doc")) & searched, "left")
+    joined = searched.join(spans, F.col("doc") == F.col("_doc"), "left").unionByName(whole, allowMissingColumns=True)
     doc = F.when(F.col("doc") != F.lit(NO_ID), F.col("doc")).alias(key)
     return joined.select(doc, remove_spans(F.col("text"), F.col("spans")).alias("_done")).select(key, "_done.*")
 
