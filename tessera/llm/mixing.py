@@ -7,7 +7,8 @@ meeting. The words taken from the pair never change, so the source as a whole st
 
 Meetings happen in small groups whose leftovers meet again, a tree in which no task sees a whole source. A few
 documents may hold much of a source's words, so those above ``HEAVY`` of it are rounded first and the others
-make up for what that changed.
+make up for what that changed. What a source still misses then is at most part of one document, which is much of a
+source with few documents; single documents whose size is near the miss are taken once more or once less for it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ LIMIT = 2.0  # most copies of a document
 HEAVY = 1 / 256
 FAN_IN = 64  # documents, on average, that meet in one group
 MAX_BROADCAST_SOURCES = 100_000
+SETTLING_STEPS = 3  # documents of a source that may change for its last miss
 
 
 def source_targets(sizes: DataFrame, share: float, weights: tuple[float, ...], limit: float) -> DataFrame:
@@ -61,7 +63,7 @@ def _meet(state: Column, other: Column) -> Column:
     mover = state["mover"]
     up = F.least((F.lit(1.0) - mover["part"]) * mover["size"], other["part"] * other["size"])
     down = F.least(mover["part"] * mover["size"], (F.lit(1.0) - other["part"]) * other["size"])
-    gains = unit(mover["doc"], other["doc"]) * (up + down) < down
+    gains = unit(mover["doc"], mover["size"], other["doc"], other["size"]) * (up + down) < down
     words = F.when(gains, up).otherwise(-down)
 
     def after(doc: Column, change: Column) -> Column:
@@ -103,7 +105,7 @@ def pivotal_rounding(rows: DataFrame) -> DataFrame:
     if most is None:  # no rows
         return rows.withColumnRenamed("part", "whole")
     level = _with_source(rows, groups).select(
-        "source", F.pmod(F.xxhash64("doc"), F.col("_groups")).alias("group"), "doc", "size", "part"
+        "source", F.pmod(F.xxhash64("doc", "size"), F.col("_groups")).alias("group"), "doc", "size", "part"
     )
     settled = []
     for _ in range(1 + math.ceil(math.log(most, FAN_IN) - 1e-9)):
@@ -117,6 +119,31 @@ def pivotal_rounding(rows: DataFrame) -> DataFrame:
     return result.withColumnRenamed("part", "whole")
 
 
+def settle_misses(mix: DataFrame, targets: DataFrame, limit: float, steps: int = SETTLING_STEPS) -> DataFrame:
+    """``mix`` (source, doc, size, copies, row) with sources nearer to their target in ``targets`` (_source, target).
+
+    In each step, the document of a source whose size is nearest to the source's miss is taken once more or once less,
+    if that brings the source nearer. Copies stay between 0 and ``limit``. Equal distances go by document. ``row`` is
+    a stored number that tells repeated and missing keys apart.
+    """
+    for _ in range(steps):
+        taken = mix.groupBy(F.col("source").alias("_of")).agg(F.sum(F.col("copies") * F.col("size")).alias("_taken"))
+        misses = targets.join(taken, F.col("_source").eqNullSafe(F.col("_of"))).select(
+            "_source", (F.col("target") - F.col("_taken")).alias("_miss")
+        )
+        step, left = F.signum("_miss"), F.abs(F.abs("_miss") - F.col("size"))
+        able = (F.col("copies") + step).between(0, limit) & (left < F.abs("_miss"))
+        choice = F.struct(left.alias("left"), "doc", "size", "row", step.alias("step"))
+        best = _with_source(mix, misses).where(able).groupBy(F.col("source").alias("_source")).agg(
+            F.min(choice).alias("_best")
+        )
+        change = F.when(F.col("row") == F.col("_best.row"), F.col("_best.step")).otherwise(F.lit(0.0))
+        mix = _with_source(mix, best.checkpoint(), "left").select(
+            "source", "doc", "size", (F.col("copies") + change).alias("copies"), "row"
+        )
+    return mix
+
+
 def mix_sources(
     docs: DataFrame,
     share: float = SHARE,
@@ -150,7 +177,9 @@ def mix_sources(
     )
     light = _copies(rows.where(~is_heavy & (F.col("size") > F.lit(0))), rest.checkpoint())
     never = sized.where(F.col("size") == F.lit(0)).withColumn("copies", F.lit(0.0))
-    return _with_source(heavy.unionByName(light).unionByName(never), targets).select(
+    rounded = heavy.unionByName(light).unionByName(never.select(heavy.columns))
+    rounded = rounded.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    return _with_source(settle_misses(rounded, targets.select("_source", "target"), limit), targets).select(
         F.col("doc").alias(key),
         F.col("size").cast("bigint").alias("size"),
         F.col("source_size").cast("bigint").alias("source_size"),
@@ -160,10 +189,10 @@ def mix_sources(
     )
 
 
-def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+def _with_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
     """``rows`` with the columns of their source, from a table with one row per ``_source``."""
     same = F.col("source").eqNullSafe(F.col("_source"))
-    return rows.join(bounded_broadcast(per_source, MAX_BROADCAST_SOURCES), same).drop("_source")
+    return rows.join(bounded_broadcast(per_source, MAX_BROADCAST_SOURCES), same, how).drop("_source")
 
 
 def _copies(rows: DataFrame, ratios: DataFrame) -> DataFrame:

@@ -101,3 +101,13 @@ def test_mix_of_odd_tables(spark):
     docs = _docs(spark)
     taken = mixing.take_copies(docs, mixing.mix_sources(docs))
     assert taken.columns == docs.columns and taken.where("doc_id IN (2, 9)").count() == 0
+
+
+def test_small_sources_come_near_their_target(spark):
+    rows = [(i if i % 11 else None, f"s{i % 12}", "w " * (20 + i * 7919 % 900), 1) for i in range(12 * 14)]
+    docs = _docs(spark, rows + rows[1:4])  # some rows twice, some without an id
+    got = mixing.mix_sources(docs)
+    assert got.count() == len(rows) + 3 and got.where("taken > 2 * size OR taken < 0").count() == 0
+    sources = got.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(sources) == 12 and all(abs(r.taken - r.target) < 0.02 * r.target for r in sources)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, mixing.mix_sources(docs.repartition(7)).collect()))

@@ -152,3 +152,29 @@ def test_a_blocked_section_does_not_block_its_siblings(spark):
     pages = spark.createDataFrame([(i, f"http://{p}") for i, p in enumerate(paths)], "page_id long, url string")
     got = urls.filter_urls(pages, [("few.test/de/", "block"), ("many.test/s7/", "block")]).collect()
     assert {(r.host, r.path.split("/")[1]) for r in got if r.verdict == "block"} == {("few.test", "de"), ("many.test", "s7")}
+
+
+def test_templates_recover_hidden_labels(spark):
+    # Made-up hosts: below each user's pages lie one blocked and two clean sections; a third of the pages is labelled.
+    draw, rows, blocked = random.Random(5), [], {}
+    for host in range(12):
+        for i in range(240):
+            section = ("casino", "recipes", "travel")[i % 3]
+            page = len(rows)
+            rows.append((page, f"http://h{host}.test/site/user/{draw.randrange(10**6)}/{section}/{i}"))
+            blocked[page] = section == "casino"
+    shown = {page for page in blocked if draw.random() < 1 / 3}
+    labels = [(p, blocked[p]) for p in shown] + [(p, None) for p in list(shown)[:9]] + [(-1, True), (None, True)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = urls.filter_urls(pages, labels=spark.createDataFrame(labels, "page_id long, blocked boolean")).collect()
+    assert len(got) == len(rows)
+    assert all((r.verdict == "block") == blocked[r.page_id] for r in got if r.page_id not in shown)
+    assert {r.template for r in got} == {f"/site/user/*/{s}/*" for s in ("casino", "recipes", "travel")}
+
+
+def test_very_long_paths_end_soon(spark):
+    # Made-up trap of a crawler: paths of thousands of segments, alone, twice and many times.
+    deep = "/".join(str(i) for i in range(4000))
+    rows = [(i, f"http://trap{min(i, 2)}.test/{deep}") for i in range(12)] + [(20, f"http://trap1.test/{deep}"), (21, "x://y//")]
+    got = {r.page_id: r.template for r in urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert got[0] == got[1] == got[20] == "/*/*" and got[5] == "/" + deep and got[21] == ""
