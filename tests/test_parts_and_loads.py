@@ -52,6 +52,20 @@ def test_bounds_place_the_parts_of_a_read_only(spark):
     assert jdbc.read_table(spark, url, "PEOPLE", DERBY, "ID", 4, (5, 45)).rdd.getNumPartitions() == 4
 
 
+def test_even_parts_split_a_very_common_value(spark):
+    rows = [(i - 500 if i % 50 else None, None if i % 20 == 1 else 7 if i % 2 else i) for i in range(4000)]
+    url = _derby(spark, rows, "ID long, COMPANY long")
+    for count in (1, 2, 8):
+        parts = jdbc.even_parts(spark, url, "PEOPLE", DERBY, "COMPANY", "ID", count)
+        got = jdbc.read_by_predicates(spark, url, "PEOPLE", parts, DERBY)
+        assert Counter(map(tuple, got.collect())) == Counter(rows)
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 1.5 * len(rows) / count
+    empty = _derby(spark, [], "ID long, COMPANY long")
+    parts = jdbc.even_parts(spark, empty, "PEOPLE", DERBY, "COMPANY", "ID", 4)
+    assert jdbc.read_by_predicates(spark, empty, "PEOPLE", parts, DERBY).count() == 0
+
+
 def test_later_loads_read_newer_rows_only(spark):
     rows = [(i, datetime(2025, 1, 1 + i)) for i in range(9)]
     copy, schema = new_folder(spark, "copy"), "ID long, MADE timestamp"
