@@ -4,14 +4,15 @@ Each bit of a fingerprint is the majority vote of the hashes of the document's w
 flips few bits. Similar fingerprints are found by joining a binary trie of all fingerprints with itself: pairs of
 nodes go down together, add up the bits in which they differ, and stop once there are too many.
 
-The trie is cut at ``prefix`` bits. A subtree is joined with itself and with the subtrees whose prefixes are close
-enough, whose fingerprints are sent to it. Equal fingerprints are one leaf, so exact copies cost nothing here.
+Fingerprints meet in groups that share a part of their bits, and each group is a trie of its own that is joined with
+itself. A dense group is cut again by further bits, so that no task gets more than a bounded number of fingerprints.
+Equal fingerprints are one leaf, so exact copies cost nothing here.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.operators.joins import bounded_broadcast
 from tessera.session import read_table, shared_root
 
 SHINGLE = 3
 MAX_BITS = 2
 SEED = 42
-SUBTREE = 1 << 15  # fingerprints per subtree, on average, that the trie is cut for
-LEAST_PREFIX = 8
+DENSE = 1 << 17  # fingerprints in a group that is not cut again
+TOGETHER = 1 << 17  # fingerprints whose groups are joined in one go
+MAX_BROADCAST_GROUPS = 1_000_000
 CHUNK = 1 << 16  # shingles per vote count
 FRONTIER = 1 << 21  # node pairs that go down together
 
@@ -116,65 +119,89 @@ def _connect(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def _joiner(prefix: int, max_bits: int):
-    """For mapInArrow over rows (subtree, fingerprint, head) sorted by subtree: links (a, b) between heads."""
-
-    def links_of(subtree: int, prints: np.ndarray, heads: np.ndarray) -> pa.RecordBatch | None:
-        order = np.argsort(prints, kind="stable")
-        prints, heads = prints[order], heads[order]
-        places = (prints >> np.uint64(64 - prefix)).astype(np.int64)
-        found, first = np.unique(places, return_index=True)
-        ends = np.append(first[1:], len(places))
-        home = np.searchsorted(found, subtree)
-        if home == len(found) or found[home] != subtree:
-            return None
-        differ = np.bitwise_count(found ^ subtree)
-        seeds = [(first[home], ends[home], s, e, d) for s, e, d in zip(first, ends, differ)]
+def _joiner(max_bits: int):
+    """For mapInArrow over rows (mask, shared, fingerprint, head) sorted by group: links (a, b) between heads."""
+
+    def links_of(rows: list[np.ndarray]) -> pa.RecordBatch:
+        mask, shared, prints, heads = rows
+        prints = prints.view(np.uint64)
+        order = np.lexsort((prints, shared, mask))
+        mask, shared, prints, heads = mask[order], shared[order], prints[order], heads[order]
+        new = np.r_[True, (np.diff(mask) != 0) | (prints[1:] != prints[:-1])]  # two ways can lead to one group
+        mask, shared, prints, heads = mask[new], shared[new], prints[new], heads[new]
+        first = np.flatnonzero(np.r_[True, (np.diff(mask) != 0) | (np.diff(shared) != 0)])
+        ends = np.append(first[1:], len(prints))
+        several = ends - first > 1
+        first, ends = first[several], ends[several]
         root = np.arange(len(prints))
-        for i, j in trie_join(prints, prefix, seeds, max_bits):
+        for i, j in trie_join(prints, 0, np.column_stack((first, ends, first, ends, np.zeros_like(first))), max_bits):
             root = _connect(root, i, j)
         linked = root != np.arange(len(root))
         return pa.RecordBatch.from_pydict({"a": heads[linked], "b": heads[root[linked]]})
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []  # of one subtree
+        held: list[list[np.ndarray]] = []
         for batch in batches:
-            subtree, prints, heads = (batch.column(i).to_numpy() for i in range(3))
-            cuts = [0, *(np.flatnonzero(np.diff(subtree)) + 1).tolist(), len(subtree)]
-            for s, e in zip(cuts, cuts[1:]):
-                if e > s and held and held[0][0] != subtree[s]:
-                    yield from _joined(held, links_of)
-                    held = []
-                if e > s:
-                    held.append((subtree[s], prints[s:e].view(np.uint64), heads[s:e]))
-        yield from _joined(held, links_of)
+            held.append([column.to_numpy() for column in batch.columns])
+            if sum(len(part[0]) for part in held) < TOGETHER:
+                continue
+            rows = [np.concatenate(parts) for parts in zip(*held)]
+            open_from = int(np.argmax((rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])))  # its group may go on
+            if open_from:
+                yield links_of([column[:open_from] for column in rows])
+            held = [[column[open_from:] for column in rows]]
+        if held:
+            yield links_of([np.concatenate(parts) for parts in zip(*held)])
 
     return join
 
 
-def _joined(held: list[tuple], links_of) -> Iterator[pa.RecordBatch]:
-    if held:
-        batch = links_of(int(held[0][0]), np.concatenate([x[1] for x in held]), np.concatenate([x[2] for x in held]))
-        if batch is not None and batch.num_rows:
-            yield batch
+def _parts(free: int, count: int) -> list[int]:
+    """The set bits of ``free`` cut into ``count`` masks of about equal size, as signed 64-bit numbers."""
+    bits = [b for b in range(63, -1, -1) if free >> b & 1]
+    cuts = [len(bits) * i // count for i in range(count + 1)]
+    masks = [sum(1 << b for b in bits[s:e]) for s, e in zip(cuts, cuts[1:])]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def group_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, dense: int = DENSE) -> DataFrame:
+    """(mask, shared, fingerprint, head): groups in which all fingerprints that differ in few bits meet.
+
+    Cut into one part more than bits may differ, two linked fingerprints agree in a whole part, so each goes to one
+    group per part. The bits that a group does not share are cut again while it has more than ``dense``
+    fingerprints and enough free bits to hold them.
+    """
+    masks, done = {0: _parts((1 << 64) - 1, max_bits + 1)}, []
+    rows = prints.select(F.lit(0).cast("bigint").alias("mask"), "fingerprint", "head")
+    while True:
+        finer = F.create_map(*[F.lit(x) for m, parts in masks.items() for x in (m, F.array(*[F.lit(m | p).cast("bigint") for p in parts]))])
+        rows = rows.select(F.explode(finer[F.col("mask")]).alias("mask"), "fingerprint", "head")
+        rows = rows.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask"))).select("mask", "shared", "fingerprint", "head")
+        masks = {m | p: [] for m, parts in masks.items() for p in parts}
+        for mask in masks:
+            free = ~mask & ((1 << 64) - 1)
+            masks[mask] = _parts(free, max_bits + 1) if 1 << free.bit_count() > dense and free.bit_count() > max_bits else []
+        masks = {m: parts for m, parts in masks.items() if parts}
+        large = rows.where(F.col("mask").isin(list(masks))).groupBy("mask", "shared").count().where(F.col("count") > F.lit(dense))
+        large = large.select("mask", "shared").checkpoint()
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, done, rows)
+        large = bounded_broadcast(large, MAX_BROADCAST_GROUPS)
+        done.append(rows.join(large, ["mask", "shared"], "left_anti"))
+        rows = rows.join(large, ["mask", "shared"], "left_semi")
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, dense: int = DENSE) -> DataFrame:
     """(a, b) from (fingerprint, head), one row per fingerprint: heads to connect so that all links are respected.
 
-    Two fingerprints are linked when they differ in at most ``max_bits`` bits. Each subtree returns a tree of
-    links per connected group, not all its pairs; nothing that the links connect is lost.
+    Two fingerprints are linked when they differ in at most ``max_bits`` bits. Each group returns a tree of links
+    per connected set, not all its pairs; nothing that the links connect is lost.
     """
-    count = prints.count()
-    prefix = max(LEAST_PREFIX, (count // SUBTREE).bit_length())
-    own = F.shiftrightunsigned("fingerprint", 64 - prefix)
-    near = [sum(1 << b for b in bits) for n in range(min(max_bits, prefix) + 1) for bits in combinations(range(prefix), n)]
-    others = F.transform(F.array(*map(F.lit, near)), lambda mask: own.bitwiseXOR(mask.cast("bigint")))
-    sent = prints.select(F.explode(F.filter(others, lambda p: p <= own)).alias("subtree"), "fingerprint", "head")
     return (
-        sent.repartition("subtree")
-        .sortWithinPartitions("subtree")
-        .mapInArrow(_joiner(prefix, max_bits), "a bigint, b bigint")
+        group_fingerprints(prints, max_bits, dense)
+        .repartition("mask", "shared")
+        .sortWithinPartitions("mask", "shared")
+        .mapInArrow(_joiner(max_bits), "a bigint, b bigint")
     )
 
 

@@ -86,13 +86,14 @@ def test_simhash_votes():
     assert simhash.simhash(" ".join(words)) == sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) > 3.5)
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("dense", [simhash.DENSE, 30])
+def test_near_copies_match_brute_force(spark, dense):
     draw = random.Random(5)
     centres = [draw.getrandbits(64) for _ in range(30)]
     prints = {c ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 3))) for c in centres for _ in range(20)}
     prints = sorted(prints)
     signed = [(p - (1 << 64) if p >> 63 else p, i) for i, p in enumerate(prints)]
-    links = simhash.link_fingerprints(spark.createDataFrame(signed, "fingerprint long, head long"), 2)
+    links = simhash.link_fingerprints(spark.createDataFrame(signed, "fingerprint long, head long"), 2, dense)
     got = {r.node: r.component for r in connected_components(links).collect()}
     label = list(range(len(prints)))
     for _ in prints:
@@ -103,6 +104,16 @@ def test_near_copies_match_brute_force(spark):
     assert [got.get(i, i) for i in range(len(prints))] == label
 
 
+def test_dense_groups_are_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TOGETHER", 100)
+    near = [(c << 40 | 1 << a | 1 << b, 0) for c in range(3) for a in range(20) for b in range(a)]
+    prints = spark.createDataFrame([(p, i) for i, (p, _) in enumerate(near)], "fingerprint long, head long")
+    sizes = simhash.group_fingerprints(prints, 2, 64).groupBy("mask", "shared").count().collect()
+    assert max(r["count"] for r in sizes) <= 64
+    got = connected_components(simhash.link_fingerprints(prints, 2, 64)).collect()
+    assert len(got) == len(near) and {r.component for r in got} == {0}
+
+
 def test_links_found_at_different_depths_form_one_group(spark):
     base = {10, 11, 12, 13}
     bits = [base, base | {20}, base | {21}, {12, 13, 20}, {12, 13, 20, 50}, {10, 11, 21}, {10, 11, 21, 50}]
