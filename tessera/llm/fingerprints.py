@@ -95,6 +95,51 @@ def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return both.select(F.col("_id").alias(key), F.col("_text").alias("text"), F.col("_next").alias("next_text"))
 
 
+def compare_versions(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", edited: str = "edited", other: str = "other"
+) -> DataFrame:
+    """Fingerprint every document and an edited version of it, and compare its tree with that and with another text's.
+
+    Returns key, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_other (the likeness to the
+    edited and to the other text), and first_section, first_paragraph: where the edited text first differs, null when
+    it does not.
+
+    Null texts count as empty, repeated keys stay separate rows, other columns are ignored, and an empty table gives
+    an empty result.
+    """
+    leaves = docs.select(
+        key,
+        F.length(text_of(text)).cast("bigint").alias("n_chars"),
+        F.sha2(text_of(edited), 256).alias("edited_sha256"),
+        passage_hashes(text_of(text)).alias("own"),
+        passage_hashes(text_of(edited)).alias("changed"),
+        passage_hashes(text_of(other)).alias("apart"),
+    )
+    paragraphs = leaves.select(
+        key,
+        "n_chars",
+        "edited_sha256",
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("own"), F.col("apart")).alias("near_other"),
+        paragraph_hashes(F.col("own")).alias("own"),
+        paragraph_hashes(F.col("changed")).alias("changed"),
+    )
+    sections = paragraphs.withColumns(
+        {"own_sections": section_hashes(F.col("own")), "changed_sections": section_hashes(F.col("changed"))}
+    )
+    return sections.select(
+        key,
+        "n_chars",
+        "edited_sha256",
+        root_hash(F.col("own_sections")).alias("fingerprint"),
+        root_hash(F.col("changed_sections")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_other",
+        first_difference(F.col("own_sections"), F.col("changed_sections")).alias("first_section"),
+        first_difference(F.col("own"), F.col("changed")).alias("first_paragraph"),
+    )
+
+
 def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint every document and an edited version of it, and compare the two trees.
 

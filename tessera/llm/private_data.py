@@ -128,7 +128,6 @@ def word_runs(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def shape_features(word: str) -> list[str]:
     """What the field sees of a word: its shape, in full and with runs shortened, and its number of digits."""
-    word = word[:64]
     shape = re.sub(r"[^\W\d_]", "x", re.sub(r"\d", "d", word.strip(".,;!?\"'")))
     digits = shape.count("d")
     short = re.sub(r"(.)\1+", r"\1", shape)
