@@ -36,20 +36,19 @@ def test_jump_hash_is_balanced_and_consistent(spark):
     assert abs(keys.where("s6 <> s7").count() - 20000 / 7) < 300
 
 
-def test_edits_follow_the_next_document(spark):
-    got = {r.doc_id: r for r in fingerprints.compare_with_edits(_docs(spark)).collect()}
-    ids = sorted(got, reverse=True)
-    texts = {r[0]: r[2] or "" for r in ROWS}
-    for doc, after in zip(ids, [*ids[1:], ids[0]]):
-        text, r = texts[doc], got[doc]
-        third = len(text) // 3
-        edited = text[: len(text) - third] + texts[after][:third]
-        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert (r.fingerprint == r.edited_fingerprint) == (text == edited) == (r.first_paragraph is None)
-        assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
-    assert got[5].fingerprint == got[7].fingerprint and got[2].fingerprint == got[9].fingerprint
-    assert fingerprints.compare_with_edits(_docs(spark, [])).count() == 0
-    assert fingerprints.compare_with_edits(_docs(spark, ROWS[:1])).first().near_next == 1
+def test_versions_are_compared(spark):
+    text = "One line, here.\nAnother line, there.\nA third.\n"
+    # Made-up versions: unchanged, changed at the end, without a text, and a repeated id.
+    rows = [(1, text, text, None), (2, text, text + "More.", text), (3, None, "", ""), (3, "", "a b", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited string, other string").withColumn("fingerprint", F.lit(1))
+    same, longer, *empty = fingerprints.compare_versions(docs).orderBy("doc_id", "near_edited").collect()
+    assert same.fingerprint == same.edited_fingerprint == longer.fingerprint != longer.edited_fingerprint
+    assert (same.near_edited, same.near_other, same.first_paragraph) == (1, 0, None)
+    assert 0 < longer.near_edited < 1 and (longer.near_other, longer.first_paragraph) == (1, 4)
+    assert longer.edited_sha256 == hashlib.sha256((text + "More.").encode()).hexdigest() and longer.n_chars == len(text)
+    assert [(r.near_edited, r.near_other, r.n_chars) for r in empty] == [(0, 0, 0), (1, 1, 0)]
+    assert empty[0].fingerprint == empty[1].fingerprint == empty[1].edited_fingerprint
+    assert fingerprints.compare_versions(docs.limit(0)).count() == 0
 
 
 def test_fingerprints_locate_edits(spark):
