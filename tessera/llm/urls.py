@@ -2,8 +2,9 @@
 
 Per host, the paths form a tree of segments. A segment that holds few of its node's URLs varies (a number, a slug)
 and becomes a wildcard, so few templates remain per host; but a segment whose URLs are labelled or blocked more or
-less often than its siblings' stays literal, so that a blocked section says nothing about the others. A path goes on
-until it ends, until all URLs below a literal segment are the same, or until two segments in a row vary.
+less often than its siblings' stays literal, so that a blocked section says nothing about the others. Where two
+segments in a row vary, places no longer tell sections apart: the rest of the path is searched for the next segment that
+stays literal, and the tree goes on below it. So ``/*/*`` stands for two or more segments, and every segment is judged.
 
 URLs are labelled by a table of judged pages and by the rules. Templates under the same parent whose labelled URLs are
 blocked at statistically similar rates are merged to pool their evidence. A template is rejected when its blocked
@@ -67,25 +68,27 @@ def path_templates(urls: DataFrame) -> DataFrame:
     """``urls`` (host, path, _bad, ...) with ``template``, such as ``/en/*``; the host belongs to it.
 
     ``_bad`` is the label, null if there is none. One level at a time, URLs are counted per node and segment and looked
-    up among the segments that stay literal. There are as many levels as the paths branch, however long they are.
+    up among the segments that stay literal. There are as many levels as the paths branch, however long they are: a path
+    ends early only if all URLs below a literal segment are the same, or if none of its other segments stays literal.
     """
     labelled, blocked = F.count("_bad"), F.count_if("_bad")
     shared_root(urls.sparkSession)  # makes sure a checkpoint folder is set
     parts = F.filter(F.split("path", "/"), lambda s: s != F.lit(""))
-    rows = urls.withColumns({"_rest": parts, "template": F.lit(""), "_varied": F.lit(False)}).checkpoint()
-    while not rows.where(F.size("_rest") > F.lit(0)).isEmpty():
-        below = F.slice("_rest", F.lit(2), F.greatest(F.size("_rest"), F.lit(1)))
-        rows = rows.withColumn("_segment", F.get("_rest", F.lit(0))).withColumn("_rest", below)
-        counts = rows.where("_segment IS NOT NULL").groupBy("host", "template", "_segment")
-        ending = F.xxhash64("_rest")
-        counts = counts.agg(
+    rows = urls.withColumns({"_url": F.monotonically_increasing_id(), "_rest": parts, "template": F.lit("")}).checkpoint()
+    anywhere = F.col("template").endswith("/*/*")
+    below = F.slice("_rest", F.lit(2), F.greatest(F.size("_rest"), F.lit(1)))
+    while not (going := rows.where(F.size("_rest") > F.lit(0))).isEmpty():
+        ahead = F.when(anywhere, F.array_distinct("_rest")).otherwise(F.slice("_rest", 1, 1))
+        ending = F.when(~anywhere, F.xxhash64(below)).alias("_ending")
+        segments = going.select("_url", "host", "template", "_bad", ending, F.posexplode(ahead).alias("_place", "_segment"))
+        counts = segments.groupBy("host", "template", "_segment").agg(
             F.count(F.lit(1)).alias("_n"),
             labelled.alias("_labelled"),
             blocked.alias("_blocked"),
-            (F.min(ending) == F.max(ending)).alias("_one_path"),
+            F.coalesce(F.min("_ending") == F.max("_ending"), F.lit(False)).alias("_one_path"),
         )
-        nodes = counts.groupBy("host", "template").agg(
-            F.sum("_n").alias("_all"), F.sum("_labelled").alias("_all_labelled"), F.sum("_blocked").alias("_all_blocked")
+        nodes = going.groupBy("host", "template").agg(
+            F.count(F.lit(1)).alias("_all"), labelled.alias("_all_labelled"), blocked.alias("_all_blocked")
         )
         frequent = (F.col("_n") >= F.lit(LITERAL_COUNT)) & (F.col("_n") >= F.col("_all") * F.lit(LITERAL_SHARE))
         literal = (
@@ -94,23 +97,23 @@ def path_templates(urls: DataFrame) -> DataFrame:
             .where(frequent | _differs("_labelled") | _differs("_blocked"))
             .select("host", "template", "_segment", "_one_path")
         )
-        rows = rows.join(literal, ["host", "template", "_segment"], "left")
-        varies = F.col("_segment").isNotNull() & F.col("_one_path").isNull()
-        whole = F.concat(F.lit("/"), F.array_join(F.concat(F.array("_segment"), F.col("_rest")), "/"))
+        first = F.min_by(F.struct("_segment", "_one_path"), "_place").alias("_next")
+        found = segments.join(literal, ["host", "template", "_segment"]).groupBy("_url").agg(first)
+        rows = rows.join(found, "_url", "left")
+        segment, one_path = F.col("_next._segment"), F.coalesce("_next._one_path", F.lit(False))
+        ended = (F.size("_rest") == F.lit(0)) | (anywhere & segment.isNull())
         step = (
-            F.when(F.col("_segment").isNull(), F.lit(""))
-            .when(varies, F.lit("/*"))
-            .when(F.col("_one_path"), whole)
-            .otherwise(F.concat(F.lit("/"), "_segment"))
+            F.when(ended, F.lit(""))
+            .when(segment.isNull(), F.lit("/*"))
+            .when(one_path, F.concat(F.lit("/"), F.array_join("_rest", "/")))
+            .otherwise(F.concat(F.lit("/"), segment))
         )
-        ends = F.coalesce("_one_path", F.col("_varied"))
+        after = F.slice("_rest", F.array_position("_rest", segment).cast("int") + F.lit(1), F.size("_rest"))
+        rest = F.when(ended | one_path, F.slice("_rest", 1, 0)).when(segment.isNull(), below).otherwise(after)
         rows = rows.select(
-            *urls.columns,
-            F.concat("template", step).alias("template"),
-            F.when(ends, F.slice("_rest", 1, 0)).otherwise(F.col("_rest")).alias("_rest"),
-            varies.alias("_varied"),
+            *urls.columns, "_url", F.concat("template", step).alias("template"), rest.alias("_rest")
         ).checkpoint()
-    return rows.drop("_rest", "_varied")
+    return rows.drop("_url", "_rest")
 
 
 def merge_similar(templates: pd.DataFrame) -> pd.DataFrame:

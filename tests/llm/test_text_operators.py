@@ -172,6 +172,21 @@ def test_templates_recover_hidden_labels(spark):
     assert {r.template for r in got} == {f"/site/user/*/{s}/*" for s in ("casino", "recipes", "travel")}
 
 
+def test_sections_below_varying_segments_are_judged(spark):
+    # Made-up host: the section stands behind two or three segments that differ from page to page.
+    rows, blocked = [], {}
+    for i in range(300):
+        section = ("casino", "recipes", "travel")[i % 3]
+        path = "/".join(f"{c}{i}" for c in "uvw"[: 2 + i % 2])
+        rows.append((i, f"http://deep.test/{path}/{section}/{i}"))
+        blocked[i] = section == "casino"
+    labels = [(i, blocked[i]) for i in range(0, 300, 4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = urls.filter_urls(pages, labels=spark.createDataFrame(labels, "page_id long, blocked boolean")).collect()
+    assert {r.page_id: r.verdict == "block" for r in got} == blocked
+    assert {r.template for r in got} == {f"/*/*/{s}/*" for s in ("casino", "recipes", "travel")}
+
+
 def test_very_long_paths_end_soon(spark):
     # Made-up trap of a crawler: paths of thousands of segments, alone, twice and many times.
     deep = "/".join(str(i) for i in range(4000))
