@@ -2,6 +2,8 @@ import os
 from collections import Counter
 from datetime import datetime, timezone
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.plans import clicks, words
@@ -158,6 +160,21 @@ def test_user_state_and_preview(spark):
     assert sorted((r.batch_start, r.click_id) for r in first) == [(_ts(0), 1), (_ts(5), 3), (_ts(10), 4)]
 
 
+def test_one_call_updates_a_group_of_users():
+    def chunk(*users):
+        return pd.DataFrame(users, columns=["user_name", "clicks", "click_ms"]).assign(user_group=7, new=True)
+
+    first = jobs._count_and_latest((7,), iter([chunk(("amy", 2, 1005), ("bob", 1, jobs._NO_TIME)), chunk(("amy", 1, 1003))]), None)
+    second = jobs._count_and_latest((7,), iter([chunk(("bob", 4, 1001), ("cat", 1, 1002))]), first)
+
+    def updated(state):
+        batches = jobs._updated_users(iter([pa.record_batch({"users": pa.array([state[0]], pa.binary())})]))
+        return sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+
+    assert updated(first) == [("amy", 3, 1005), ("bob", 1, jobs._NO_TIME)]
+    assert updated(second) == [("bob", 5, 1001), ("cat", 1, 1002)]
+
+
 def test_long_running_query_stops_in_order_and_resumes(spark):
     from tessera.streaming.sinks import stop_when_idle
 
